@@ -119,9 +119,14 @@ class Gate:
     """
 
     expected_rows: int | None = None
-    key: str | None = None
+    key: str | tuple[str, ...] | None = None
     invalid: Column | str | None = None
 
+    def key_columns(self) -> list[str]:
+        if self.key is None:
+            return []
+        return [self.key] if isinstance(self.key, str) else list(self.key)
+
     def invalid_predicate(self) -> Column:
         if self.invalid is None:
             return F.lit(False)
@@ -155,7 +160,8 @@ def gate_counts(df: DataFrame, gate: Gate) -> DataFrame:
     """One row: rows, distinct non-NULL keys and invalid rows, in one pass."""
     aggs = [
         F.count(F.lit(1)).cast("long").alias("rows"),
-        (F.count_distinct(F.col(gate.key)) if gate.key else F.lit(None)).cast("long").alias("distinct_keys"),
+        (F.count_distinct(*[F.col(k) for k in gate.key_columns()]) if gate.key else F.lit(None))
+        .cast("long").alias("distinct_keys"),
         F.count_if(gate.invalid_predicate()).cast("long").alias("invalid_rows"),
     ]
     return df.agg(*aggs)

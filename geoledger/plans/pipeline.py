@@ -92,6 +92,7 @@ class Pipeline:
 
     def __post_init__(self) -> None:
         ensure_checkpoint_dir(self.spark)
+        self._done: set[str] = set()
 
     # ------------------------------------------------------------------ tables
     def table_name(self, table: str) -> str:
@@ -109,6 +110,10 @@ class Pipeline:
     def has(self, table: str) -> bool:
         return snapshot_exists(self.spark, self.table_path(table))
 
+    def read_or_empty(self, table: str) -> DataFrame:
+        """The published table, or no rows with its schema when the stage never published."""
+        return read_snapshot(self.spark, self.table_path(table), TABLE_SCHEMAS[table])
+
     # ------------------------------------------------------------------ audits
     @cached_property
     def project_audit(self) -> bronze.ProjectAudit:
@@ -304,6 +309,7 @@ class Pipeline:
                 continue
             try:
                 rows = self.run_stage(stage)
+                self._done.add(stage)
                 outcomes.append(StageOutcome(order, stage, self.table_name(table), PUBLISHED, rows))
             except StageStopped as stop:
                 outcomes.append(StageOutcome(order, stage, self.table_name(table), STOPPED, None, stop.reason))
@@ -311,7 +317,7 @@ class Pipeline:
         return outcomes
 
     def ensure(self, *tables: str) -> None:
-        """Publish ``tables`` and everything they depend on; raise if a needed stage stops."""
+        """Publish ``tables`` and what they depend on, once per pipeline; raise if a needed stage stops."""
         needed: list[str] = []
 
         def visit(table: str) -> None:
@@ -323,7 +329,7 @@ class Pipeline:
 
         for t in tables:
             visit(t)
-        for outcome in self.run_stages(needed):
+        for outcome in self.run_stages([s for s in needed if s not in self._done]):
             if outcome.status == STOPPED:
                 raise StageStopped(outcome.stage, outcome.reason or "")
 
@@ -345,8 +351,71 @@ SILVER_PROJECT_COLUMNS = (
 )
 
 
-def empty_like(df_schema, spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], df_schema)
+# Published schema of every stage table, used to read a table that was never published as empty.
+TABLE_SCHEMAS: dict[str, str] = {
+    "bronze_projects": (
+        "extract_id string, source_file string, source_position int, contract_id string, description string, "
+        "category string, status string, reported_budget decimal(18,2), amount_paid decimal(18,2), "
+        "progress decimal(7,3), infra_year int, program_name string, source_of_funds string, contractor string, "
+        "start_date date, completion_date date, reported_region string, deo string, latitude double, "
+        "longitude double, source_record_json string, run_id string, load_ts timestamp"
+    ),
+    "bronze_flood": (
+        "extract_id string, source_file string, source_position int, object_id bigint, contract_id string, "
+        "project_id string, project_component_id string, description string, infra_type string, "
+        "type_of_work string, reported_region string, reported_province string, reported_municipality string, "
+        "deo string, abc decimal(18,2), contract_cost decimal(18,2), infra_year int, start_date date, "
+        "completion_date date, contractor string, latitude double, longitude double, source_record_json string, "
+        "geometry_json string, run_id string, load_ts timestamp"
+    ),
+    "bronze_places": (
+        "psgc_code string, name string, geographic_level string, correspondence_code string, old_name string, "
+        "city_classification string, income_classification string, urban_rural string, population_2024 bigint, "
+        "source_row_number bigint, source_sheet string, source_header_row int, source_file string, "
+        "source_record_json string, run_id string, load_ts timestamp"
+    ),
+    "bronze_population": (
+        "psgc_code string, parameter_code string, population bigint, population_year int, source_position bigint, "
+        "source_record_json string, run_id string, load_ts timestamp"
+    ),
+    "bronze_boundaries": (
+        "source_path string, source_position bigint, source_feature_id string, psgc_code string, "
+        "administrative_level string, properties_json string, geometry_json string, source_psgc_version string, "
+        "source_boundary_version string, run_id string, load_ts timestamp"
+    ),
+    "places": (
+        "psgc_code string, name string, geographic_level string, correspondence_code string, old_name string, "
+        "city_classification string, income_classification string, urban_rural string, population_2024 bigint, "
+        "normalized_name string, source_run_id string, load_ts timestamp"
+    ),
+    "population": (
+        "psgc_code string, place_name string, geographic_level string, population bigint, population_year int, "
+        "psgc_match_status string, source_run_id string, load_ts timestamp"
+    ),
+    "boundaries": (
+        "psgc_code string, source_psgc_code string, place_name string, administrative_level string, "
+        "geometry_json string, properties_json string, source_psgc_version string, source_boundary_version string, "
+        "code_override_reason string, psgc_match_status string, source_run_id string, load_ts timestamp"
+    ),
+    "projects": (
+        "contract_id string, description string, category string, status string, reported_budget decimal(18,2), "
+        "flood_abc decimal(18,2), flood_contract_cost decimal(18,2), amount_paid decimal(18,2), "
+        "progress decimal(7,3), infra_year int, program_name string, source_of_funds string, contractor string, "
+        "start_date date, completion_date date, reported_region string, reported_province string, "
+        "reported_municipality string, deo string, latitude double, longitude double, flood_infra_type string, "
+        "flood_type_of_work string, flood_record_count bigint, flood_value_conflict_flag boolean, "
+        "in_dpwh_source boolean, in_flood_source boolean, project_source string, dpwh_source_run_id string, "
+        "flood_source_run_id string, psgc_code string, place_name string, place_level string, "
+        "psgc_match_status string, amount_paid_zero_flag boolean, progress_out_of_range_flag boolean, "
+        "coordinate_outside_philippines_flag boolean, amount_paid_over_budget_flag boolean, "
+        "silver_load_ts timestamp, silver_run_id string"
+    ),
+    "dq_results": (
+        "run_id string, run_mode string, table_schema string, table_name string, column string, "
+        "check_name string, failed_rows bigint, total_rows bigint, percentage double, severity string, "
+        "status string, checked_at timestamp"
+    ),
+}
 
 
 __all__ = [
