@@ -232,20 +232,7 @@ class Pipeline:
         return merge.merge_sources(kept, collapsed, self.rules), kept, collapsed
 
     def silver_projects(self, merged: DataFrame, boundaries: DataFrame, places: DataFrame) -> DataFrame:
-        """Assign places, enrich, flag and stamp the merged rows."""
-        parts = spatial.polygon_parts(spatial.matchable_boundaries(boundaries, self.rules.matchable_levels))
-        located = spatial.assign_places_to_points(merged, parts, self.rules.grid_size)
-        enriched = conform.enrich_with_place(located, places)
-        status = quality.match_status(
-            F.col("latitude"), F.col("longitude"), F.col("place_match_count"), F.col("psgc_code"),
-            F.col("code_in_master"),
-        )
-        flagged = quality.review_flags(enriched.withColumn("psgc_match_status", status), self.rules)
-        return flagged.select(
-            *[c for c in SILVER_PROJECT_COLUMNS if c not in ("silver_load_ts", "silver_run_id")],
-            F.lit(self.run.load_ts).cast("timestamp").alias("silver_load_ts"),
-            F.lit(self.run.run_id).alias("silver_run_id"),
-        )
+        return assemble_silver_projects(merged, boundaries, places, self.run, self.rules)
 
     def projects_candidate(self) -> tuple[DataFrame, Gate]:
         projects = self.read("bronze_projects")
@@ -334,6 +321,33 @@ class Pipeline:
                 raise StageStopped(outcome.stage, outcome.reason or "")
 
 
+def assemble_silver_projects(
+    merged: DataFrame,
+    boundaries: DataFrame,
+    places: DataFrame,
+    run: RunContext,
+    rules: settings.ProjectRules = settings.DEFAULT_RULES,
+) -> DataFrame:
+    """Assign places to merged contracts, enrich, flag and stamp them as silver project rows.
+
+    ``merged`` comes from :func:`geoledger.operators.merge.merge_sources`; ``boundaries`` and
+    ``places`` are the silver boundary and place tables.
+    """
+    parts = spatial.polygon_parts(spatial.matchable_boundaries(boundaries, rules.matchable_levels))
+    located = spatial.assign_places_to_points(merged, parts, rules.grid_size)
+    enriched = conform.enrich_with_place(located, places)
+    status = quality.match_status(
+        F.col("latitude"), F.col("longitude"), F.col("place_match_count"), F.col("psgc_code"),
+        F.col("code_in_master"),
+    )
+    flagged = quality.review_flags(enriched.withColumn("psgc_match_status", status), rules)
+    return flagged.select(
+        *[c for c in SILVER_PROJECT_COLUMNS if c not in ("silver_load_ts", "silver_run_id")],
+        F.lit(run.load_ts).cast("timestamp").alias("silver_load_ts"),
+        F.lit(run.run_id).alias("silver_run_id"),
+    )
+
+
 def outcomes_frame(spark: SparkSession, outcomes: list[StageOutcome]) -> DataFrame:
     rows = [(o.stage_order, o.stage, o.table_name, o.status, o.row_count) for o in outcomes]
     return spark.createDataFrame(rows, STAGE_REPORT_SCHEMA)
