@@ -26,7 +26,7 @@ from geoledger.functions.casts import (
 from geoledger.functions.codes import normalize_code, strip_spaces, strip_whitespace
 from geoledger.functions.jsontext import json_field_text, source_basename
 from geoledger.operators import audits
-from geoledger.session import RunContext
+from geoledger.session import RunContext, ensure_checkpoint_dir
 
 
 def with_lineage(df: DataFrame, run: RunContext) -> DataFrame:
@@ -76,8 +76,10 @@ class ProjectAudit:
             ).drop("declared_pages")
             records = api_records.join(
                 F.broadcast(pages.select("extract_id", "page_file")), ["extract_id", "page_file"], "left_semi")
-        parsed = audits.parsed_records(records)
-        counts = audits.page_record_counts(records)
+        # Parse every record once; all audits and the typing read the materialised parse.
+        ensure_checkpoint_dir(records.sparkSession)
+        parsed = audits.parsed_records(records).checkpoint(eager=True)
+        counts = audits.page_record_counts(parsed)
         return cls(
             pages=pages,
             records=parsed,
@@ -145,8 +147,9 @@ class FloodAudit:
             features = flood_features.join(
                 F.broadcast(pages.select("extract_id", "page_file")), ["extract_id", "page_file"], "left_semi")
         layers = audits.parsed_layers(flood_layers)
-        parsed = audits.feature_object_id_text(audits.parsed_features(features), layers)
-        counts = audits.page_feature_counts(features)
+        ensure_checkpoint_dir(features.sparkSession)
+        parsed = audits.feature_object_id_text(audits.parsed_features(features), layers).checkpoint(eager=True)
+        counts = audits.page_feature_counts(parsed)
         return cls(
             layers=layers,
             pages=pages,
