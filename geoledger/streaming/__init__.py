@@ -1,0 +1,5 @@
+"""Structured Streaming ingestion of paged API extracts as they land."""
+
+from geoledger.streaming.extracts import ExtractStream
+
+__all__ = ["ExtractStream"]
