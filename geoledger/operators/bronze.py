@@ -26,7 +26,7 @@ from geoledger.functions.casts import (
 from geoledger.functions.codes import normalize_code, strip_spaces, strip_whitespace
 from geoledger.functions.jsontext import json_field_text, source_basename
 from geoledger.operators import audits
-from geoledger.session import RunContext, ensure_checkpoint_dir
+from geoledger.session import RunContext, ensure_checkpoint_dir, spread
 
 
 def with_lineage(df: DataFrame, run: RunContext) -> DataFrame:
@@ -78,7 +78,7 @@ class ProjectAudit:
                 F.broadcast(pages.select("extract_id", "page_file")), ["extract_id", "page_file"], "left_semi")
         # Parse every record once; all audits and the typing read the materialised parse.
         ensure_checkpoint_dir(records.sparkSession)
-        parsed = audits.parsed_records(records).checkpoint(eager=True)
+        parsed = audits.parsed_records(spread(records)).checkpoint(eager=True)
         counts = audits.page_record_counts(parsed)
         return cls(
             pages=pages,
@@ -148,7 +148,8 @@ class FloodAudit:
                 F.broadcast(pages.select("extract_id", "page_file")), ["extract_id", "page_file"], "left_semi")
         layers = audits.parsed_layers(flood_layers)
         ensure_checkpoint_dir(features.sparkSession)
-        parsed = audits.feature_object_id_text(audits.parsed_features(features), layers).checkpoint(eager=True)
+        parsed = audits.feature_object_id_text(audits.parsed_features(spread(features)), layers).checkpoint(
+            eager=True)
         counts = audits.page_feature_counts(parsed)
         return cls(
             layers=layers,

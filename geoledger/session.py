@@ -56,3 +56,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable, shared destination."""
     shared_dir(spark)
+
+
+def spread(df):
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    CPU-heavy per-row work (JSON parsing) then uses every core. Large inputs already scan
+    as many partitions and are returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
