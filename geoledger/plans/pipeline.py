@@ -138,14 +138,22 @@ class Pipeline:
         )
         return rejected, int(expected or 0)
 
+    def _quarantine(self, source: str, findings: DataFrame) -> None:
+        """Write this source's rejected extracts, with their violation kinds, beside the bronze tables."""
+        report = bronze.rejected_extracts_report(findings)
+        report.write.mode("overwrite").parquet(self.table_path(f"rejected_{source}_extracts"))
+
     def bronze_projects_candidate(self) -> tuple[DataFrame, Gate]:
         audit = self.project_audit
+        self._quarantine("project", audit.findings())
         rejected, expected = self._accepted(audit.findings(), audit.totals)
         accepted = audit.records.join(F.broadcast(rejected), "extract_id", "left_anti")
         return bronze.bronze_projects(accepted, self.run), Gate(expected, None, F.col("contract_id").isNull())
 
     def bronze_flood_candidate(self) -> tuple[DataFrame, Gate]:
         audit = self.flood_audit
+        self._quarantine("flood", audit.findings())
+        audit.fingerprints.write.mode("overwrite").parquet(self.table_path("flood_schema_fingerprints"))
         rejected, expected = self._accepted(audit.findings(), audit.totals)
         accepted = audit.features.join(F.broadcast(rejected), "extract_id", "left_anti")
         return bronze.bronze_flood(accepted, self.run), Gate(expected, None, F.col("object_id").isNull())
@@ -301,8 +309,20 @@ class Pipeline:
             except StageStopped as stop:
                 outcomes.append(StageOutcome(order, stage, self.table_name(table), STOPPED, None, stop.reason))
                 break
+        self._log(outcomes)
         return outcomes
 
+    def _log(self, outcomes: list[StageOutcome]) -> None:
+        """Append the stages that ran, with the reason of a stop, to the run log."""
+        if not outcomes:
+            return
+        rows = [(self.run.run_id, o.stage_order, o.stage, o.table_name, o.status, o.row_count, o.reason)
+                for o in outcomes]
+        log = self.spark.createDataFrame(
+            rows, "run_id string, stage_order int, stage string, table_name string, status string, "
+                  "row_count bigint, reason string")
+        log.write.mode("append").parquet(self.table_path("run_log"))
+
     def ensure(self, *tables: str) -> None:
         """Publish ``tables`` and what they depend on, once per pipeline; raise if a needed stage stops."""
         needed: list[str] = []
