@@ -16,6 +16,7 @@ from geoledger.functions.codes import strip_spaces
 from geoledger.operators import audits, conform, headers, merge, quality, reports, spatial
 from geoledger.operators.quality import Gate
 from geoledger.plans.pipeline import (
+    MissingInput,
     STAGE_INPUTS,
     STAGE_NAMES,
     TABLE_STAGE,
@@ -400,7 +401,7 @@ def key_gate_report(spark: SparkSession, source_dir: str) -> DataFrame:
                          ("boundaries", pipeline.boundaries_candidate)):
         try:
             candidate, gate = build()
-        except Exception:
+        except (StageStopped, MissingInput):
             candidate, gate = spark.createDataFrame([], "psgc_code string"), Gate(0, "psgc_code", None)
         rows.append((table, candidate, gate))
     if pipeline.has("places") and pipeline.has("boundaries"):

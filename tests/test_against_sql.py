@@ -16,6 +16,9 @@ CASES = [
     ("audit_boundary_files", "boundary_file_findings"),
     ("audit_population_release", "population_release_findings"),
     ("repeated_flood_pages", "repeated_flood_page_ids"),
+    ("repeated_project_pages", "repeated_project_page_ids"),
+    ("audit_project_pagination", "project_paging_findings"),
+    ("audit_flood_pages", "flood_paging_findings"),
 ]
 
 
