@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geoledger.functions.codes import blank_to_null, is_ten_digits, normalize_code, normalize_name, strip_whitespace
 from geoledger.functions.jsontext import json_field_text
+from geoledger.operators.joins import left_join_keyed_rows
 
 MATCHED = "MATCHED"
 NOT_IN_CURRENT_PSGC = "NOT_IN_CURRENT_PSGC"
@@ -108,7 +109,7 @@ def enrich_with_place(df: DataFrame, places: DataFrame) -> DataFrame:
         "psgc_code", F.col("name").alias("place_name"), F.col("geographic_level").alias("place_level"),
         F.lit(True).alias("code_in_master"),
     )
-    return df.join(master, "psgc_code", "left")
+    return left_join_keyed_rows(df, master, ["psgc_code"])
 
 
 def code_conformance_report(

@@ -25,7 +25,7 @@ instead of dividing. Invalid shapes are used as they are.
 The cell table grows with the boundary data, not with the projects. It is measured
 before the join: below ``broadcast_bytes`` it is broadcast (no shuffle of the points
 at all); above, both sides shuffle on the cell key and adaptive execution splits any
-hot cell of the point side.
+hot cell of the point side. Points without usable coordinates never enter the join.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoledger import settings
+from geoledger.operators.joins import left_join_keyed_rows
 from geoledger.session import ensure_checkpoint_dir
 
 POLYGON = "struct<type:string, coordinates:array<array<array<double>>>>"
@@ -193,7 +194,7 @@ def assign_places_to_points(
         "_cell_i": F.when(usable, _cell(lon, grid)),
         "_cell_j": F.when(usable, _cell(lat, grid)),
     })
-    joined = keyed.join(indexed, ["_cell_i", "_cell_j"], "left")
+    joined = left_join_keyed_rows(keyed, indexed, ["_cell_i", "_cell_j"], usable)
     codes = F.expr(_MATCHED_CODES.replace("px", "longitude").replace("py", "latitude"))
     out = joined.withColumn("_codes", F.when(usable & F.col("parts").isNotNull(), codes))
     count = F.coalesce(F.size("_codes"), F.lit(0)).cast("int")
