@@ -19,6 +19,8 @@ CASES = [
     ("repeated_project_pages", "repeated_project_page_ids"),
     ("audit_project_pagination", "project_paging_findings"),
     ("audit_flood_pages", "flood_paging_findings"),
+    ("audit_project_required_fields", "project_required_field_findings"),
+    ("audit_flood_required_fields", "flood_required_field_findings"),
 ]
 
 
