@@ -21,6 +21,7 @@ CASES = [
     ("audit_flood_pages", "flood_paging_findings"),
     ("audit_project_required_fields", "project_required_field_findings"),
     ("audit_flood_required_fields", "flood_required_field_findings"),
+    ("audit_layer_metadata", "layer_metadata_findings"),
 ]
 
 
