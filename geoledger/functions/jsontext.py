@@ -20,9 +20,27 @@ def strip_bom(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), "^\\ufeff", "")
 
 
+def single_value(text: Column) -> Column:
+    """True when nothing but whitespace follows the first JSON value of ``text``.
+
+    Spark's JSON functions stop after the first value and ignore what trails it. Wrapped as
+    ``[text]`` the text must form exactly one element, and wrapped as ``{"k": text}`` exactly
+    one member: trailing content that closes the array wrapper early (``]``) breaks the object
+    wrapper, one that closes the object wrapper (``}``) breaks the array wrapper, and a comma
+    adds a second element or member.
+    """
+    as_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    as_member = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))))
+    return (as_element == 1) & (as_member == 1)
+
+
 def parse_json(c: Column | str) -> Column:
-    """Strictly parse JSON text to a VARIANT; invalid or empty text gives NULL, JSON null a variant null."""
-    return F.try_parse_json(strip_bom(c))
+    """Strictly parse JSON text to a VARIANT; invalid or empty text gives NULL, JSON null a variant null.
+
+    Text with anything but whitespace after its first value is invalid.
+    """
+    text = strip_bom(c)
+    return F.when(single_value(text), F.try_parse_json(text))
 
 
 def json_keys(c: Column | str) -> Column:

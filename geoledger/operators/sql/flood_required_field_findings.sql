@@ -1,8 +1,8 @@
 -- Flood features whose properties or geometry is not a JSON object, or whose properties lack an attribute.
 WITH features AS (
   SELECT extract_id, page_file, position, properties_json, geometry_json,
-         json_valid(properties_json) AND json_type(properties_json) = 'OBJECT' AS props_object,
-         coalesce(json_valid(geometry_json) AND json_type(geometry_json) = 'OBJECT', false) AS geom_object
+         CASE WHEN json_valid(properties_json) THEN json_type(properties_json) = 'OBJECT' ELSE false END AS props_object,
+         coalesce(CASE WHEN json_valid(geometry_json) THEN json_type(geometry_json) = 'OBJECT' ELSE false END, false) AS geom_object
   FROM flood_features),
 required AS (
   SELECT unnest(['ABC', 'CompletionDateActual', 'ContractCost', 'ContractID', 'Contractor',

@@ -4,7 +4,7 @@ WITH page_size AS (
   SELECT extract_id, max(requested_count) AS page_size FROM flood_pages GROUP BY extract_id),
 layers AS (
   SELECT l.extract_id, l.metadata_json AS m, coalesce(p.page_size, 1000) AS page_size,
-         coalesce(json_valid(l.metadata_json) AND json_type(l.metadata_json) = 'OBJECT', false) AS is_object
+         coalesce(CASE WHEN json_valid(l.metadata_json) THEN json_type(l.metadata_json) = 'OBJECT' ELSE false END, false) AS is_object
   FROM flood_layers l LEFT JOIN page_size p USING (extract_id)),
 ok AS (
   SELECT extract_id, m, page_size, json_keys(m) AS keys,

@@ -1,7 +1,7 @@
 -- Project records (JSON objects) missing a required key, or with a malformed location object.
 WITH objects AS (
   SELECT extract_id, page_file, position, record_json, json_keys(record_json) AS keys
-  FROM api_records WHERE json_valid(record_json) AND json_type(record_json) = 'OBJECT'),
+  FROM api_records WHERE CASE WHEN json_valid(record_json) THEN json_type(record_json) = 'OBJECT' ELSE false END),
 required AS (
   SELECT unnest(['amountPaid', 'budget', 'category', 'completionDate', 'contractId', 'contractor',
                  'description', 'infraYear', 'latitude', 'location', 'longitude', 'programName',

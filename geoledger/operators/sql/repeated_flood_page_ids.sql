@@ -4,7 +4,7 @@ WITH id_field AS (
   FROM flood_layers WHERE json_valid(metadata_json)),
 ids AS (
   SELECT f.extract_id, f.page, f.position,
-         CASE WHEN json_valid(f.properties_json) AND json_type(f.properties_json) = 'OBJECT'
+         CASE WHEN CASE WHEN json_valid(f.properties_json) THEN json_type(f.properties_json) = 'OBJECT' ELSE false END
               THEN json_extract_string(f.properties_json, '$."' || l.field || '"') END AS id
   FROM flood_features f LEFT JOIN id_field l ON f.extract_id = l.extract_id),
 pages AS (

@@ -1,7 +1,7 @@
 -- Project pages whose ordered contract ids repeat a lower-numbered page of the same extract.
 WITH ids AS (
   SELECT extract_id, page, position,
-         CASE WHEN json_valid(record_json) AND json_type(record_json) = 'OBJECT'
+         CASE WHEN CASE WHEN json_valid(record_json) THEN json_type(record_json) = 'OBJECT' ELSE false END
               THEN json_extract_string(record_json, '$.contractId') END AS id
   FROM api_records),
 pages AS (

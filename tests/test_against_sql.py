@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from geoledger.operators import reference_sql
+from geoledger.operators import audits, reference_sql
 from geoledger.plans import jobs
 
 TABLES = ("api_pages", "api_records", "flood_layers", "flood_pages", "flood_features", "population_stats",
@@ -22,6 +22,7 @@ CASES = [
     ("audit_project_required_fields", "project_required_field_findings"),
     ("audit_flood_required_fields", "flood_required_field_findings"),
     ("audit_layer_metadata", "layer_metadata_findings"),
+    ("audit_record_path", "record_path_findings"),
 ]
 
 
@@ -39,3 +40,28 @@ def test_query_equals_sql(spark, data_dir, scale, query, sql):
     got = sorted((tuple(r) for r in getattr(jobs, query)(spark, folder).collect()), key=str)
     want = sorted((tuple(r) for r in duck(folder).execute(reference_sql(sql)).fetchall()), key=str)
     assert got == want
+
+
+def test_record_path_equals_sql_on_malformed_text(spark):
+    # Made-up landed rows: broken, empty, BOM-led and non-object JSON texts.
+    record_texts = ['{"a": 1}', '{"a": 1,}', "[1, 2]", "null", "\ufeff{\"a\": 1}", "", None, "42", '"s"',
+                    "\ufeff\ufeff{}", "{} {}", '{"a": tru}', '{"a": 1}]', '{"a": 1}}', "1 2", '{"a": ",}"}',
+                    "[1, 2, ]"]
+    feature_texts = [('{"a": 1}', None), ('{"a": 1}', '{"type": "Point"}'), ("{bad", None),
+                     ('{"a": 1}', "[1,"), ("\ufeff{}", "\ufeff[]"), (None, "{}"), ("[]", "null"),
+                     ('{"a": 1} {}', None), ('{"a": 1}', '{"type": "Point",}')]
+    records = spark.createDataFrame(
+        [("e", "p1", 1, i, t) for i, t in enumerate(record_texts)],
+        "extract_id string, page_file string, page int, position int, record_json string")
+    features = spark.createDataFrame(
+        [("f", "p1", 1, i, p, g) for i, (p, g) in enumerate(feature_texts)],
+        "extract_id string, page_file string, page int, position int, properties_json string, "
+        "geometry_json string")
+    got = sorted((tuple(r) for r in audits.audit_record_path(
+        audits.parsed_records(records), audits.parsed_features(features)).collect()), key=str)
+    con = duckdb.connect()
+    con.register("api_records", records.toPandas())
+    con.register("flood_features", features.toPandas())
+    want = sorted(con.execute(reference_sql("record_path_findings")).fetchall(), key=str)
+    assert got == want
+    assert ("project", "e", "p1", 1, "invalid_json") in got and ("project", "e", "p1", 2, "not_an_object") in got

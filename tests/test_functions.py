@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+
 from geoledger.functions import (
     blank_to_null,
     failure_percentage,
@@ -20,6 +21,7 @@ from geoledger.functions import (
     to_money,
     to_year,
 )
+from geoledger.functions.jsontext import parse_json
 
 
 def one_column(spark, values, fn, dtype="string"):
@@ -86,3 +88,12 @@ def test_failure_percentage(spark):
 def test_source_basename_decodes_escapes(spark):
     got = one_column(spark, ["file:/a/b/page%2000001.json", "/x/a+b.json"], source_basename)
     assert got == ["page 00001.json", "a+b.json"]
+
+
+def test_parse_json_rejects_trailing_content(spark):
+    valid = ['{"a": 1}', " [1, {\"b\": [2]}] ", "null", "42", '"x"', '{"a": "}]"}', '{"k": 1}', "\ufeff{}"]
+    invalid = ["{} {}", '{"a": 1} x', '{"a": 1}]', '{"a": 1}}', "[1] [2]", "1 2", "null x", '{"a": 1},0]',
+               '{"a": 1} ,"k": 2}', '{"a": 1,}', "", None]
+    df = spark.createDataFrame([(t,) for t in valid + invalid], "t string")
+    got = {r.t: r.ok for r in df.select("t", parse_json("t").isNotNull().alias("ok")).collect()}
+    assert got == {**{t: True for t in valid}, **{t: False for t in invalid}}
