@@ -5,7 +5,6 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-
 from geoledger.functions import (
     blank_to_null,
     failure_percentage,
