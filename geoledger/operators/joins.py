@@ -24,3 +24,17 @@ def left_join_keyed_rows(left: DataFrame, right: DataFrame, keys: list[str], joi
         *[F.col(c) for c in left.columns], *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
     )
     return matched.unionByName(unmatched)
+
+
+# Rows of a key-only table (ids of extracts, files or sheets) that may be broadcast: a few
+# tens of MB at most on every executor.
+MAX_BROADCAST_KEY_ROWS = 1_000_000
+
+
+def broadcast_if_bounded(keys: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_KEY_ROWS) -> DataFrame:
+    """``keys`` marked for broadcast when its counted ``rows`` stay within ``max_rows``.
+
+    ``rows`` must be the row count of the materialised ``keys``. Beyond the bound the
+    join is left to the planner, which shuffles both sides on the key.
+    """
+    return F.broadcast(keys) if rows <= max_rows else keys

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geoledger import settings
 from geoledger.functions.codes import is_ten_digits, strip_spaces
-from geoledger.operators import audits, bronze, conform, headers, merge, quality, spatial
+from geoledger.operators import audits, bronze, conform, headers, joins, merge, quality, spatial
 from geoledger.operators.quality import Gate
 from geoledger.session import RunContext, ensure_checkpoint_dir
 from geoledger.sources.landed import Landing
@@ -130,32 +130,29 @@ class Pipeline:
         return bronze.rejected_extracts_report(self.project_audit.findings(), self.flood_audit.findings())
 
     # -------------------------------------------------------------- candidates
-    def _accepted(self, findings: DataFrame, totals: DataFrame) -> tuple[DataFrame, int]:
-        """Rejected extract ids (materialised once; few rows) and the records expected from the rest."""
-        rejected = findings.select("extract_id").distinct().checkpoint(eager=True)
-        expected = (
-            totals.join(rejected, "extract_id", "left_anti").agg(F.sum("received").alias("n")).first()["n"]
-        )
-        return rejected, int(expected or 0)
+    def _judge(self, source: str, findings: DataFrame, totals: DataFrame) -> tuple[DataFrame, int]:
+        """Reject extracts with findings; returns their ids and the records expected from the rest.
 
-    def _quarantine(self, source: str, findings: DataFrame) -> None:
-        """Write this source's rejected extracts, with their violation kinds, beside the bronze tables."""
-        report = bronze.rejected_extracts_report(findings)
+        The per-extract report (one row per rejected extract) is materialised once, written
+        beside the bronze tables as the quarantine record, and its ids filter the records.
+        """
+        report = bronze.rejected_extracts_report(findings).checkpoint(eager=True)
         report.write.mode("overwrite").parquet(self.table_path(f"rejected_{source}_extracts"))
+        rejected = joins.broadcast_if_bounded(report.select("extract_id"), report.count())
+        expected = totals.join(rejected, "extract_id", "left_anti").agg(F.sum("received").alias("n")).first()["n"]
+        return rejected, int(expected or 0)
 
     def bronze_projects_candidate(self) -> tuple[DataFrame, Gate]:
         audit = self.project_audit
-        self._quarantine("project", audit.findings())
-        rejected, expected = self._accepted(audit.findings(), audit.totals)
-        accepted = audit.records.join(F.broadcast(rejected), "extract_id", "left_anti")
+        rejected, expected = self._judge("project", audit.findings(), audit.totals)
+        accepted = audit.records.join(rejected, "extract_id", "left_anti")
         return bronze.bronze_projects(accepted, self.run), Gate(expected, None, F.col("contract_id").isNull())
 
     def bronze_flood_candidate(self) -> tuple[DataFrame, Gate]:
         audit = self.flood_audit
-        self._quarantine("flood", audit.findings())
         audit.fingerprints.write.mode("overwrite").parquet(self.table_path("flood_schema_fingerprints"))
-        rejected, expected = self._accepted(audit.findings(), audit.totals)
-        accepted = audit.features.join(F.broadcast(rejected), "extract_id", "left_anti")
+        rejected, expected = self._judge("flood", audit.findings(), audit.totals)
+        accepted = audit.features.join(rejected, "extract_id", "left_anti")
         return bronze.bronze_flood(accepted, self.run), Gate(expected, None, F.col("object_id").isNull())
 
     def workbook_layout(self) -> DataFrame:

@@ -42,7 +42,6 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             return current.rstrip("/")
         configured = tempfile.mkdtemp(prefix="geoledger-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
