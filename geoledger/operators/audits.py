@@ -388,10 +388,11 @@ def repeated_project_pages(records: DataFrame) -> DataFrame:
 def feature_object_id_text(features: DataFrame, layers: DataFrame) -> DataFrame:
     """Attach each feature's id value, read from the property its layer names as the id field.
 
-    Layer metadata is one small row per extract, so it is broadcast.
+    Layer metadata is one row per extract; the planner broadcasts it when its measured
+    size allows and shuffles both sides otherwise.
     """
     ids = layers.select("extract_id", "id_field")
-    return features.join(F.broadcast(ids), "extract_id", "left").withColumn(
+    return features.join(ids, "extract_id", "left").withColumn(
         "object_id_text",
         F.when(
             F.col("props_is_object") & F.col("id_field").isNotNull(),

@@ -75,7 +75,7 @@ class ProjectAudit:
                 F.coalesce(F.col("declared_pages"), F.lit(sample_pages)), sample_pages,
             ).drop("declared_pages")
             records = api_records.join(
-                F.broadcast(pages.select("extract_id", "page_file")), ["extract_id", "page_file"], "left_semi")
+                pages.select("extract_id", "page_file"), ["extract_id", "page_file"], "left_semi")
         # Parse every record once; all audits and the typing read the materialised parse.
         ensure_checkpoint_dir(records.sparkSession)
         parsed = audits.parsed_records(spread(records)).checkpoint(eager=True)
@@ -104,9 +104,9 @@ class ProjectAudit:
         return _findings("project", frames)
 
     def accepted_records(self) -> DataFrame:
-        """Records of extracts without any finding. Rejected extracts are few, so broadcast."""
+        """Records of extracts without any finding."""
         rejected = self.findings().select("extract_id").distinct()
-        return self.records.join(F.broadcast(rejected), "extract_id", "left_anti")
+        return self.records.join(rejected, "extract_id", "left_anti")
 
 
 @dataclass
@@ -145,7 +145,7 @@ class FloodAudit:
                 F.coalesce(F.col("declared_pages"), F.lit(sample_pages)), sample_pages,
             ).drop("declared_pages")
             features = flood_features.join(
-                F.broadcast(pages.select("extract_id", "page_file")), ["extract_id", "page_file"], "left_semi")
+                pages.select("extract_id", "page_file"), ["extract_id", "page_file"], "left_semi")
         layers = audits.parsed_layers(flood_layers)
         ensure_checkpoint_dir(features.sparkSession)
         parsed = audits.feature_object_id_text(audits.parsed_features(spread(features)), layers).checkpoint(
@@ -179,7 +179,7 @@ class FloodAudit:
 
     def accepted_features(self) -> DataFrame:
         rejected = self.findings().select("extract_id").distinct()
-        return self.features.join(F.broadcast(rejected), "extract_id", "left_anti")
+        return self.features.join(rejected, "extract_id", "left_anti")
 
 
 def rejected_extracts_report(*findings: DataFrame) -> DataFrame:

@@ -53,6 +53,7 @@ def match_header_aliases(
         F.count_distinct(F.when(F.col("key") != "", F.col("key"))).alias("distinct_non_empty"),
     )
     per_field = (
+        # The alias list is fixed by the field definitions: a few dozen rows.
         early.join(F.broadcast(alias_table(spark, fields)), F.col("key") == F.col("alias_key"))
         .groupBy(*keys, "field")
         .agg(F.count_distinct("col").alias("n_cols"), F.min("col").alias("col"))
@@ -140,15 +141,15 @@ def workbook_canonical_rows(
     field_cols = header.select(
         "file_name", "sheet", "header_row", F.explode("mapping").alias("field", "col")
     )
-    sheet_cells = cells.join(F.broadcast(header.select("file_name", "sheet", "header_row")), ["file_name", "sheet"])
+    sheet_cells = cells.join(header.select("file_name", "sheet", "header_row"), ["file_name", "sheet"])
     body = sheet_cells.where(F.col("row") > F.col("header_row"))
     header_text = (
         sheet_cells.where(F.col("row") == F.col("header_row"))
         .select("file_name", "sheet", "col", F.col("value").alias("header"))
     )
-    mapped = body.join(F.broadcast(field_cols.select("file_name", "sheet", "field", "col")),
+    mapped = body.join(field_cols.select("file_name", "sheet", "field", "col"),
                        ["file_name", "sheet", "col"], "left")
-    labelled = mapped.join(F.broadcast(header_text), ["file_name", "sheet", "col"], "left").withColumn(
+    labelled = mapped.join(header_text, ["file_name", "sheet", "col"], "left").withColumn(
         "label", F.concat_ws(":", F.col("col").cast("string"), F.col("header"))
     )
     per_row = labelled.groupBy("file_name", "sheet", "header_row", "row").agg(

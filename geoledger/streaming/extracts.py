@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from geoledger import settings
 from geoledger.operators import bronze
+from geoledger.operators.joins import broadcast_if_bounded
 from geoledger.session import RunContext
 
 FINAL_BATCH = 1 << 40
@@ -184,9 +185,11 @@ class ExtractStream:
                 return
             due = latest.where(F.col("latest") < F.lit(watermark - self.lateness))
         due = due.checkpoint(eager=True)
-        if due.limit(1).count() == 0:
+        due_count = due.count()
+        if due_count == 0:
             return
-        rows = applied.join(F.broadcast(due.select("extract_id")), "extract_id", "left_semi")
+        due = broadcast_if_bounded(due, due_count)
+        rows = applied.join(due.select("extract_id"), "extract_id", "left_semi")
         outputs = self._ingest(rows, due)
         accepted, rejected = outputs
         self._write(accepted, "output", batch_id)
@@ -210,7 +213,7 @@ class ExtractStream:
             audit = bronze.FloodAudit.of(self._table(rows, "flood_layers"), self._table(rows, "flood_pages"),
                                          self._table(rows, "flood_features"), self.max_pages)
             typed = bronze.bronze_flood(audit.accepted_features(), run)
-        stamped = typed.join(F.broadcast(due.select("extract_id", "latest")), "extract_id").withColumns({
+        stamped = typed.join(due.select("extract_id", "latest"), "extract_id").withColumns({
             "run_id": F.col("extract_id"), "load_ts": F.col("latest"),
         }).drop("latest")
         rejected = bronze.rejected_extracts_report(audit.findings())
