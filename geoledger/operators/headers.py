@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from geoledger import settings
 from geoledger.functions.codes import normalize_header, strip_whitespace
 from geoledger.functions.jsontext import source_basename
+from geoledger.session import local_rows
 
 MAPPING_TYPE = "map<string,int>"
 
@@ -27,7 +28,7 @@ def readable_file(file_name_col: str = "file_name"):
 def alias_table(spark: SparkSession, fields: tuple[settings.HeaderField, ...] = settings.PLACE_HEADER_FIELDS) -> DataFrame:
     """One row per (field, normalised alias); aliases that normalise alike appear once."""
     rows = [(f.name, f.required, a) for f in fields for a in f.aliases]
-    df = spark.createDataFrame(rows, "field string, required boolean, alias string")
+    df = local_rows(spark, rows, "field string, required boolean, alias string")
     return df.select("field", "required", normalize_header("alias").alias("alias_key")).distinct()
 
 

@@ -24,7 +24,7 @@ from geoledger.plans.pipeline import (
     StageStopped,
     outcomes_frame,
 )
-from geoledger.session import RunContext, new_work_dir
+from geoledger.session import RunContext, local_rows, new_work_dir
 from geoledger.sources.landed import read_landing
 from geoledger.sources.snapshots import append_history, publish_snapshot
 
@@ -374,7 +374,7 @@ def bronze_gate_report(spark: SparkSession, source_dir: str) -> DataFrame:
         try:
             candidate, gate = build()
         except StageStopped:
-            candidate, gate = spark.createDataFrame([], "x int"), Gate(0)
+            candidate, gate = local_rows(spark, [], "x int"), Gate(0)
         frames.append(
             quality.gate_counts(candidate, gate).select(
                 F.lit(table).alias("table_name"), F.lit(gate.expected_rows).cast("long").alias("expected_rows"),
@@ -402,7 +402,7 @@ def key_gate_report(spark: SparkSession, source_dir: str) -> DataFrame:
         try:
             candidate, gate = build()
         except (StageStopped, MissingInput):
-            candidate, gate = spark.createDataFrame([], "psgc_code string"), Gate(0, "psgc_code", None)
+            candidate, gate = local_rows(spark, [], "psgc_code string"), Gate(0, "psgc_code", None)
         rows.append((table, candidate, gate))
     if pipeline.has("places") and pipeline.has("boundaries"):
         merged, kept, collapsed = pipeline.merged_projects(projects, pipeline.read_or_empty("bronze_flood"))
@@ -425,8 +425,8 @@ def publish_project_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     target = f"{pipeline.warehouse}/snapshot"
     keyed = Gate(gate.expected_rows, ("extract_id", "source_file", "source_position"), gate.invalid)
     publish_snapshot(candidate.select(*cols), target, keyed)
-    return pipeline.spark.read.parquet(target) if pipeline.has("snapshot") else spark.createDataFrame(
-        [], "extract_id string, source_file string, source_position int, contract_id string, "
+    return pipeline.spark.read.parquet(target) if pipeline.has("snapshot") else local_rows(
+        spark, [], "extract_id string, source_file string, source_position int, contract_id string, "
             "source_record_json string")
 
 

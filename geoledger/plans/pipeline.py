@@ -18,7 +18,7 @@ from geoledger import settings
 from geoledger.functions.codes import is_ten_digits, strip_spaces
 from geoledger.operators import audits, bronze, conform, headers, joins, merge, quality, spatial
 from geoledger.operators.quality import Gate
-from geoledger.session import RunContext, ensure_checkpoint_dir
+from geoledger.session import RunContext, ensure_checkpoint_dir, local_rows
 from geoledger.sources.landed import Landing
 from geoledger.sources.snapshots import append_history, publish_snapshot, read_snapshot, snapshot_exists
 
@@ -315,9 +315,9 @@ class Pipeline:
             return
         rows = [(self.run.run_id, o.stage_order, o.stage, o.table_name, o.status, o.row_count, o.reason)
                 for o in outcomes]
-        log = self.spark.createDataFrame(
-            rows, "run_id string, stage_order int, stage string, table_name string, status string, "
-                  "row_count bigint, reason string")
+        log = local_rows(
+            self.spark, rows, "run_id string, stage_order int, stage string, table_name string, status string, "
+                              "row_count bigint, reason string")
         log.write.mode("append").parquet(self.table_path("run_log"))
 
     def ensure(self, *tables: str) -> None:
@@ -367,7 +367,7 @@ def assemble_silver_projects(
 
 def outcomes_frame(spark: SparkSession, outcomes: list[StageOutcome]) -> DataFrame:
     rows = [(o.stage_order, o.stage, o.table_name, o.status, o.row_count) for o in outcomes]
-    return spark.createDataFrame(rows, STAGE_REPORT_SCHEMA)
+    return local_rows(spark, rows, STAGE_REPORT_SCHEMA)
 
 
 SILVER_PROJECT_COLUMNS = (

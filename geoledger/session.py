@@ -12,7 +12,9 @@ import uuid
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -67,3 +69,20 @@ def spread(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def local_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A small table of driver-side values (run logs, fixed lists) built inside the JVM.
+
+    ``createDataFrame`` on a Python list plans a Python RDD whose tasks start Python
+    workers only to unpickle a few rows; literals avoid that. Meant for a bounded
+    number of rows held by the driver, never for data.
+    """
+    struct = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct])
+    records = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct, strict=True)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*records)))

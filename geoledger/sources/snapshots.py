@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geoledger.operators.quality import Gate, GateResult, evaluate_gate
-from geoledger.session import ensure_checkpoint_dir
+from geoledger.session import ensure_checkpoint_dir, local_rows
 
 
 class PublishError(RuntimeError):
@@ -40,7 +40,7 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType | str | Non
     except AnalysisException:
         if schema is None:
             raise
-        return spark.createDataFrame([], schema)
+        return local_rows(spark, [], schema)
 
 
 def snapshot_exists(spark: SparkSession, path: str) -> bool:

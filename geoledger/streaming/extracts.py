@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from geoledger import settings
 from geoledger.operators import bronze
 from geoledger.operators.joins import broadcast_if_bounded
-from geoledger.session import RunContext
+from geoledger.session import RunContext, local_rows
 
 FINAL_BATCH = 1 << 40
 
@@ -116,7 +116,7 @@ class ExtractStream:
         try:
             return self.spark.read.schema(schema).parquet(self._path(name))
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            return local_rows(self.spark, [], schema)
 
     def _state_schema(self) -> str:
         return ", ".join(f"`{n}` {t}" for n, t in self.wide.items()) + ", table_name string, batch bigint"
@@ -234,4 +234,4 @@ class ExtractStream:
         try:
             return self.spark.read.parquet(self._path(name)).drop("batch")
         except AnalysisException:
-            return self.spark.createDataFrame([], "extract_id string")
+            return local_rows(self.spark, [], "extract_id string")
