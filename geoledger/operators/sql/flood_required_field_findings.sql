@@ -1,9 +1,20 @@
 -- Flood features whose properties or geometry is not a JSON object, or whose properties lack an attribute.
-WITH features AS (
-  SELECT extract_id, page_file, position, properties_json, geometry_json,
-         CASE WHEN json_valid(properties_json) THEN json_type(properties_json) = 'OBJECT' ELSE false END AS props_object,
-         coalesce(CASE WHEN json_valid(geometry_json) THEN json_type(geometry_json) = 'OBJECT' ELSE false END, false) AS geom_object
+-- One leading byte-order mark is ignored; a comma before a closing bracket (outside strings),
+-- which DuckDB accepts, makes the text invalid JSON.
+WITH texts AS (
+  SELECT extract_id, page_file, position,
+         CASE WHEN starts_with(properties_json, chr(65279)) THEN substr(properties_json, 2) ELSE properties_json END AS properties_json,
+         CASE WHEN starts_with(geometry_json, chr(65279)) THEN substr(geometry_json, 2) ELSE geometry_json END AS geometry_json
   FROM flood_features),
+features AS (
+  SELECT extract_id, page_file, position, properties_json, geometry_json,
+         CASE WHEN json_valid(properties_json)
+              THEN json_type(properties_json) = 'OBJECT' AND NOT regexp_matches(regexp_replace(properties_json, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[}\]]')
+              ELSE false END AS props_object,
+         coalesce(CASE WHEN json_valid(geometry_json)
+                       THEN json_type(geometry_json) = 'OBJECT' AND NOT regexp_matches(regexp_replace(geometry_json, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[}\]]')
+                       ELSE false END, false) AS geom_object
+  FROM texts),
 required AS (
   SELECT unnest(['ABC', 'CompletionDateActual', 'ContractCost', 'ContractID', 'Contractor',
                  'DistrictEngineeringOffice', 'InfraYear', 'Latitude', 'Longitude', 'Municipality',

@@ -1,7 +1,15 @@
 -- Project records (JSON objects) missing a required key, or with a malformed location object.
-WITH objects AS (
+-- One leading byte-order mark is ignored; a comma before a closing bracket (outside strings),
+-- which DuckDB accepts, makes the text invalid JSON.
+WITH texts AS (
+  SELECT extract_id, page_file, position, CASE WHEN starts_with(record_json, chr(65279)) THEN substr(record_json, 2) ELSE record_json END AS record_json
+  FROM api_records),
+objects AS (
   SELECT extract_id, page_file, position, record_json, json_keys(record_json) AS keys
-  FROM api_records WHERE CASE WHEN json_valid(record_json) THEN json_type(record_json) = 'OBJECT' ELSE false END),
+  FROM texts
+  WHERE CASE WHEN json_valid(record_json)
+             THEN json_type(record_json) = 'OBJECT' AND NOT regexp_matches(regexp_replace(record_json, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[}\]]')
+             ELSE false END),
 required AS (
   SELECT unnest(['amountPaid', 'budget', 'category', 'completionDate', 'contractId', 'contractor',
                  'description', 'infraYear', 'latitude', 'location', 'longitude', 'programName',

@@ -65,3 +65,31 @@ def test_record_path_equals_sql_on_malformed_text(spark):
     want = sorted(con.execute(reference_sql("record_path_findings")).fetchall(), key=str)
     assert got == want
     assert ("project", "e", "p1", 1, "invalid_json") in got and ("project", "e", "p1", 2, "not_an_object") in got
+
+
+def test_required_fields_equal_sql_on_malformed_text(spark):
+    # Made-up landed rows: objects with and without keys, next to broken and BOM-led texts.
+    record_texts = ['{"contractId": "C1", "location": {"region": "r"}}', '{"location": "x",}',
+                    "\ufeff{\"status\": 1, \"location\": {}}", '{"a": 1} {}', '{"a": 1}]', "[1]", None,
+                    '{"location": {"region": "r", "province": "p"}, "budget": 1}']
+    feature_texts = [('{"ProjectID": 1}', '{"type": "Point"}'), ('{"ProjectID": 1,}', '{"type": "Point"}'),
+                     ("\ufeff{\"Region\": \"r\"}", "\ufeff{}"), ('{"a": 1}', '{"type": "Point",}'),
+                     ('{"a": 1} x', None), ("[]", "{}"), ('{"ContractID": "c"}', None)]
+    records = spark.createDataFrame(
+        [("e", "p1", 1, i, t) for i, t in enumerate(record_texts)],
+        "extract_id string, page_file string, page int, position int, record_json string")
+    features = spark.createDataFrame(
+        [("f", "p1", 1, i, p, g) for i, (p, g) in enumerate(feature_texts)],
+        "extract_id string, page_file string, page int, position int, properties_json string, "
+        "geometry_json string")
+    con = duckdb.connect()
+    con.register("api_records", records.toPandas())
+    con.register("flood_features", features.toPandas())
+    for got_df, sql in [
+        (audits.audit_project_required_fields(audits.parsed_records(records)), "project_required_field_findings"),
+        (audits.audit_flood_required_fields(audits.parsed_features(features)), "flood_required_field_findings"),
+    ]:
+        got = sorted((tuple(r) for r in got_df.collect()), key=str)
+        want = sorted(con.execute(reference_sql(sql)).fetchall(), key=str)
+        assert got == want, sql
+        assert got

@@ -27,7 +27,7 @@ def test_record_path_kinds(spark):
         ("e", "p1", 1, 1, '{"a": 1,}'),
         ("e", "p1", 1, 2, "[1, 2]"),
         ("e", "p1", 1, 3, "null"),
-        ("e", "p1", 1, 4, "﻿" + FULL),
+        ("e", "p1", 1, 4, "\ufeff" + FULL),
         ("e", "p1", 1, 5, ""),
     ])
     got = {(r.position, r.violation) for r in audits.project_record_path(audits.parsed_records(recs)).collect()}
