@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.llm import counts, packing, records, urls, warc
+from geoledger.llm import contamination, counts, licenses, packing, quality, records, similarity, urls, vectors, warc
 from geoledger.session import new_work_dir
 
 
@@ -64,3 +64,32 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         .where("is_last")
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, from labels of four fifths of the ids; the others are held out."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit_quality(docs, table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality.quality_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share of its shingles there."""
+    return contamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop("row_key")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of word shingles and the group of near copies it belongs to."""
+    return similarity.link_documents(table(spark, folder, "documents")).drop("row_key")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return vectors.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in a document, with its line and how its wording differs."""
+    return licenses.find_notices(table(spark, folder, "documents"))
