@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoledger.llm.tokens import TextEncoder
+from geoledger.llm.tokens import text_encoder
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
@@ -28,7 +28,7 @@ class JsonCounter:
     """Counts under a file of the ``tokenizers`` library."""
 
     def __init__(self, path: str):
-        self.encoder = TextEncoder(path)
+        self.encoder = text_encoder(path)
 
     def whole(self, texts: list[str]) -> Iterable[int]:
         return map(len, self.encoder.encode(texts))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from geoledger.llm import storage
-from geoledger.llm.tokens import TextEncoder, load_tokenizer
+from geoledger.llm.tokens import text_encoder, load_tokenizer
 
 HEAD, CRC, DOCUMENT = "<QI", "<I", "<?q"
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
@@ -66,7 +66,7 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, folder: str, par
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         path = storage.attempt_path(folder, part, f".{id_type[1:]}.records")
-        encoder, total, offsets, at = TextEncoder(tokenizer), 0, [], 0
+        encoder, total, offsets, at = text_encoder(tokenizer), 0, [], 0
         with storage.create(path) as out:
             for batch in batches:
                 for doc_id, found in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):

@@ -1,8 +1,8 @@
 """Finds all documents whose sets of word shingles have a Jaccard similarity of at least 0.8.
 
 Documents of equal sets are one node. Two sets can only be similar if they share one of
-their rarest shingles, so nodes that share such a shingle form a cluster, and only clusters
-are searched. Within one, every set asks inverted lists of shingles for the sets that occur
+their rarest shingles, so nodes that share such a shingle, and whose sketches do not rule the
+similarity out, form a cluster, and only clusters are searched. Within one, every set asks inverted lists of shingles for the sets that occur
 often enough (DivideSkip): short lists are merged and counted, and only sets with enough
 occurrences there are looked up in the long lists by binary search. Sets that are connected
 already are not looked up again, so a large group of copies costs one link for each.
@@ -24,10 +24,14 @@ WORDS = 5
 #: Bytes of text that are hashed together; longer texts are hashed in parts.
 BLOCK_BYTES = 4_000_000
 #: Shingles are counted by this many of their leading bits; the counts fit a few megabytes.
-CELL_BITS = 20
+CELL_BITS = 22
 COUNT_ROWS = 16
+#: Counts of a partition and of all end here; what is more frequent counts as equal.
+MOST_IN_PARTITION, MOST = 255, 65_535
 #: Shingles that one task searches; larger clusters are searched block against block.
 UNIT_SHINGLES = 2_000_000
+#: Up to so many sets that share a rare shingle are compared by their sketches; more form a cluster unseen.
+SMALL_GROUP = 32
 #: The cost of a look-up relative to a merged entry, which sets how many lists count as long.
 LOOKUP_COST = 0.0085
 
@@ -121,30 +125,56 @@ def _set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return _mixed(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _sketches(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """For each set the parity of its shingles in at least three buckets for every four shingles.
+
+    Sketches of two sets differ in no more bits than the sets differ in shingles.
+    """
+    found = []
+    for start, end in zip(bounds, bounds[1:]):
+        bits = max(64, 1 << max(0, int(0.75 * (end - start))).bit_length())
+        odd = np.bincount((shingles[start:end] & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        found.append(np.packbits(odd.astype(np.uint8)).tobytes())
+    return found
+
+
+def may_be_similar(size: int, sketch: bytes, other_size: int, other: bytes) -> bool:
+    """False only for sets below the similarity: those differ in a ninth of their shingles at most."""
+    while len(sketch) != len(other):  # the buckets of the finer one are joined in pairs
+        if len(sketch) < len(other):
+            sketch, other = other, sketch
+        half = len(sketch) // 2
+        sketch = (int.from_bytes(sketch[:half]) ^ int.from_bytes(sketch[half:])).to_bytes(half)
+    return 9 * (int.from_bytes(sketch) ^ int.from_bytes(other)).bit_count() <= size + other_size
+
+
 def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for every document, then the counts of the partition's shingles by cell."""
-    names = ["doc_id", "row_key", "n_shingles", "set_id", "cells", "counts"]
-    counts, types = np.zeros(1 << CELL_BITS, np.int64), [pa.int64()] * 5 + [pa.binary()]
+    names = ["doc_id", "row_key", "n_shingles", "set_id", "sketch", "cells", "counts"]
+    types = [pa.int64()] * 4 + [pa.binary(), pa.int64(), pa.binary()]
+    counts = np.zeros(1 << CELL_BITS, np.int64)
     for batch in batches:
-        sizes, ids = [], []
+        sizes, ids, sketches = [], [], []
         for shingles, bounds in shingle_sets(batch["text"].to_pylist()):
             np.add(counts, np.bincount(_cells(shingles), minlength=len(counts)), out=counts)
             sizes.append(np.diff(bounds))
             ids.append(_set_ids(shingles, bounds))
+            sketches += _sketches(shingles, bounds)
         if sizes:
             known = [batch["doc_id"], batch["row_key"], pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids))]
-            yield pa.record_batch([*known, *[pa.nulls(len(batch), t) for t in types[4:]]], names)
-    parts = [part.astype("<u4").tobytes() for part in np.split(counts, COUNT_ROWS)]
-    empty = [pa.nulls(COUNT_ROWS, t) for t in types[:4]]
+            yield pa.record_batch([*known, pa.array(sketches), *[pa.nulls(len(batch), t) for t in types[5:]]], names)
+    parts = [part.astype(np.uint8).tobytes() for part in np.split(np.minimum(counts, MOST_IN_PARTITION), COUNT_ROWS)]
+    empty = [pa.nulls(COUNT_ROWS, t) for t in types[:5]]
     yield pa.record_batch([*empty, pa.array(range(COUNT_ROWS), pa.int64()), pa.array(parts, pa.binary())], names)
 
 
 def _add_counts(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(part.as_py(), "<u4").astype(np.int64) for part in table["counts"])
+    total = sum(np.frombuffer(part.as_py(), np.uint8).astype(np.int64) for part in table["counts"])
+    total = np.minimum(total, MOST).astype(np.uint16)
     return pa.table({"cells": table["cells"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
 
@@ -158,45 +188,82 @@ def _rarest(cell_counts: np.ndarray):
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 order = np.lexsort((shingles, cell_counts[_cells(shingles)], row))
                 chosen = order[np.arange(len(row)) - bounds[row] <= (sizes - -(-80 * sizes // 100))[row]]
-                yield _first_of_each(shingles[chosen].view(np.int64), _set_ids(shingles, bounds)[row[chosen]])
+                yield _postings(shingles[chosen].view(np.int64), _set_ids(shingles, bounds)[row[chosen]], sizes[row[chosen]])
 
     return run
 
 
-def _first_of_each(keys: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
-    """One posting for each shingle, and a link from its smallest set to each other one.
+def _grouped(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Distinct (key, set, ...) rows in order, where each row's key begins, and its rank there."""
+    order = np.lexsort((columns[1], columns[0]))
+    keys, sets = columns[0][order], columns[1][order]
+    order = order[np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))[: len(keys)]]
+    columns = [column[order] for column in columns]
+    begins = np.flatnonzero(np.append(True, columns[0][1:] != columns[0][:-1])[: len(order)])
+    begin = np.repeat(begins, np.diff(np.append(begins, len(order))))
+    return columns, begin, np.arange(len(order)) - begin
 
-    Links have a key of their own, which spreads them, and differ in ``a`` and ``b``.
+
+def _postings(keys: np.ndarray, sets: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """Postings (``a`` equals ``b``) of the first sets of each shingle, and links from the very first to all further ones.
+
+    Links have keys of their own, which spread them.
     """
-    order = np.lexsort((sets, keys))
-    keys, sets = keys[order], sets[order]
-    new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-    smallest = sets[new][np.cumsum(new) - 1]
-    links = np.unique(np.column_stack([smallest, sets])[smallest != sets], axis=0)
+    (keys, sets, sizes), begin, rank = _grouped(keys, sets, sizes)
+    few = rank <= SMALL_GROUP
+    links = np.unique(np.column_stack([sets[begin], sets])[~few], axis=0)
     spread = _mixed(links.view(np.uint64).sum(axis=1, dtype=np.uint64)).view(np.int64)
-    a, b = np.concatenate([sets[new], links[:, 0]]), np.concatenate([sets[new], links[:, 1]])
-    return pa.record_batch([np.concatenate([keys[new], spread]), a, b], ["key", "a", "b"])
+    a, b = np.concatenate([sets[few], links[:, 0]]), np.concatenate([sets[few], links[:, 1]])
+    sizes = np.concatenate([sizes[few], np.zeros(len(links), np.int64)])
+    return pa.record_batch([np.concatenate([keys[few], spread]), a, b, sizes], ["key", "a", "b", "size"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the sets of each shingle, from postings sorted by shingle."""
-    last_key, last_set = None, 0
+    """Links between the sets of each shingle, from postings sorted by shingle.
+
+    Sets of a small group are linked if their sizes allow it and are still to be compared
+    (``seen`` is false); those of a large one all hang on its first.
+    """
+    rest = [np.zeros(0, np.int64)] * 3  # of the last shingle, which may go on
+    for batch in _with_end(batches):
+        if batch is None:
+            found = rest
+            links = np.zeros((0, 2), np.int64)
+        else:
+            keys, a, b, size = (np.asarray(batch[name]) for name in ("key", "a", "b", "size"))
+            posting = a == b
+            links = np.column_stack([a, b])[~posting]
+            found = [np.append(x, y[posting]) for x, y in zip(rest, (keys, a, size))]
+        (keys, sets, sizes), begin, rank = _grouped(*found)
+        count = len(keys)
+        done = count if batch is None else int(begin[-1]) if count else 0
+        group_size = np.bincount(begin, minlength=count + 1)[begin]
+        large = group_size > SMALL_GROUP
+        links = np.concatenate([links, np.column_stack([sets[begin], sets])[large & (rank > 0)]])
+        kept = np.arange(count) >= done
+        rest = [column[kept & (rank <= SMALL_GROUP)] for column in (keys, sets, sizes)]
+        unseen = [np.zeros((0, 2), np.int64)]
+        for step in range(1, min(SMALL_GROUP, int(group_size.max()) if count else 0)):
+            near = np.flatnonzero((rank[step:] >= step) & ~large[step:] & ~kept[step:])
+            low, high = np.minimum(sizes[near], sizes[near + step]), np.maximum(sizes[near], sizes[near + step])
+            near = near[100 * low >= 80 * high]
+            unseen.append(np.column_stack([sets[near], sets[near + step]]))
+        for pairs, seen in ((links, True), (np.concatenate(unseen), False)):
+            pairs = np.unique(np.sort(pairs, axis=1), axis=0)
+            yield pa.record_batch([pairs[:, 0], pairs[:, 1], np.full(len(pairs), seen)], ["a", "b", "seen"])
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches allow the similarity."""
     for batch in batches:
-        if not len(batch):
-            continue
-        keys, a, b = (np.asarray(batch[name]) for name in ("key", "a", "b"))
-        posting = a == b
-        links = np.column_stack([a, b])[~posting]
-        keys, sets = keys[posting], a[posting]
-        if len(keys):
-            if last_key is not None:
-                keys, sets = np.append(last_key, keys), np.append(last_set, sets)
-            new = np.append(True, keys[1:] != keys[:-1])
-            first = sets[new][np.cumsum(new) - 1]
-            links = np.concatenate([links, np.column_stack([first, sets])[first != sets]])
-            last_key, last_set = keys[-1], first[-1]
-        links = np.unique(np.sort(links, axis=1), axis=0)
-        yield pa.record_batch([links[:, 0], links[:, 1]], ["a", "b"])
+        columns = [batch[name].to_pylist() for name in ("size_a", "sketch_a", "size_b", "sketch_b")]
+        kept = pa.array([may_be_similar(*row) for row in zip(*columns)], pa.bool_())
+        yield batch.select(["a", "b"]).filter(kept)
 
 
 def similar_pairs(sets: list[np.ndarray], sides: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -252,7 +319,9 @@ def _own_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = 0
         for shingles, bounds in shingle_sets(batch["text"].to_pylist()):
             sets = [shingles[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.record_batch([batch["set_id"][at : at + len(sets)], pa.array(sets, pa.binary())], ["set_id", "shingles"])
+            names = [name for name in batch.schema.names if name != "text"]
+            kept = [batch[name][at : at + len(sets)] for name in names]
+            yield pa.record_batch([*kept, pa.array(sets, pa.binary())], [*names, "shingles"])
             at += len(sets)
 
 
@@ -270,17 +339,22 @@ def link_documents(docs: DataFrame) -> DataFrame:
     that has no other.
     """
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
-    schema = "doc_id long, row_key long, n_shingles long, set_id long, cells long, counts binary"
+    schema = "doc_id long, row_key long, n_shingles long, set_id long, sketch binary, cells long, counts binary"
     measured = texts.mapInArrow(_measure, schema).checkpoint()
     documents = measured.where("cells is null").drop("cells", "counts")
     counted = measured.where("cells is not null").groupBy("cells").applyInArrow(_add_counts, "cells long, counts binary")
-    cell_counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(counted.collect())] or [np.zeros(1 << CELL_BITS, np.int64)])
-
-    postings = texts.select("text").mapInArrow(_rarest(cell_counts), "key long, a long, b long")
-    candidates = postings.repartition("key").sortWithinPartitions("key").mapInArrow(_shared, "a long, b long")
-    clusters = components(candidates)
-
-    one_row = documents.groupBy("set_id", "n_shingles").agg(F.min("row_key").alias("row_key"))
+    cell_counts = np.concatenate([np.frombuffer(r.counts, np.uint16) for r in sorted(counted.collect())] or [np.zeros(1 << CELL_BITS, np.uint16)])
+
+    postings = texts.select("text").mapInArrow(_rarest(cell_counts), "key long, a long, b long, size long")
+    shared = postings.repartition("key").sortWithinPartitions("key").mapInArrow(_shared, "a long, b long, seen boolean")
+    shared = shared.distinct().checkpoint()
+    one_row = documents.groupBy("set_id", "n_shingles").agg(F.min("row_key").alias("row_key"), F.first("sketch").alias("sketch"))
+    pairs = shared.where("not seen")
+    for side in ("a", "b"):
+        own = one_row.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+        pairs = pairs.join(own, side)
+    clusters = components(pairs.mapInArrow(_compare, "a long, b long").unionAll(shared.where("seen").select("a", "b")))
+    one_row = one_row.drop("sketch")
     members = clusters.join(one_row, F.col("node") == F.col("set_id")).drop("node").checkpoint()
     sizes = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / UNIT_SHINGLES).alias("blocks"))
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
@@ -290,12 +364,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
     block_pair = F.struct(F.col("root").alias("id"), F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
     units = (
         members.join(sizes, "root")
-        .select("set_id", F.col("root").alias("cluster"), "root", "blocks", own.alias("side"), other)
-        .select("set_id", "cluster", "side", F.when(F.col("blocks") == 1, small).otherwise(block_pair).alias("unit"))
+        .select("row_key", "set_id", F.col("root").alias("cluster"), "root", "blocks", own.alias("side"), other)
+        .select("row_key", "set_id", "cluster", "side", F.when(F.col("blocks") == 1, small).otherwise(block_pair).alias("unit"))
     )
-    wanted = broadcast_if_bounded(members.select("set_id", "row_key"), members.count())
-    sets = texts.join(wanted, "row_key").select("set_id", "text").mapInArrow(_own_sets, "set_id long, shingles binary")
-    links = sets.join(units, "set_id").groupBy("unit").applyInArrow(_search, "a long, b long")
+    units = units.checkpoint()
+    sets = texts.join(broadcast_if_bounded(units, units.count()), "row_key").select("unit", "cluster", "side", "set_id", "text")
+    sets = sets.mapInArrow(_own_sets, sets.drop("text").schema.add("shingles", "binary"))
+    links = sets.groupBy("unit").applyInArrow(_search, "a long, b long")
 
     joined = documents.join(components(links), F.col("node") == F.col("set_id"), "left")
     joined = joined.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")))

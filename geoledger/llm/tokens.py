@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,12 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder that all tasks of a Python worker share, with its memo."""
+    return TextEncoder(path)
+
+
 def _parts(text: str) -> Iterator[str]:
     """The text cut at word starts into parts of about SLICE_CHARS."""
     start = 0
