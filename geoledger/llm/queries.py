@@ -82,7 +82,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of word shingles and the group of near copies it belongs to."""
-    return similarity.link_documents(table(spark, folder, "documents")).drop("row_key")
+    return similarity.link_documents(table(spark, folder, "documents")).drop("row_key", "group_id")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -335,8 +335,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     Needs columns ``doc_id`` and ``text``; others are ignored. Documents without words have no
     shingles and stand alone, also several of them. Rows of one doc_id but different texts are
-    documents of their own, told apart by ``row_key``; a null doc_id only names a component
-    that has no other.
+    documents of their own, told apart by ``row_key``, and so are their groups by ``group_id``;
+    a null doc_id only names a component that has no other.
     """
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
     schema = "doc_id long, row_key long, n_shingles long, set_id long, sketch binary, cells long, counts binary"
@@ -376,7 +376,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     joined = joined.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")))
     least = joined.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return joined.join(least, "root", "left").select(
-        "doc_id", "row_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "row_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.col("root").alias("group_id")
     )
 
 
@@ -388,5 +388,5 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
     alone = F.when(F.col("n_shingles") == 0, F.col("row_key"))
-    kept = link_documents(docs).groupBy("component_id", alone).agg(first).select("first.row_key")
+    kept = link_documents(docs).groupBy("group_id", alone).agg(first).select("first.row_key")
     return docs.withColumn("row_key", row_key()).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)

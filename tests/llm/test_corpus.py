@@ -60,7 +60,7 @@ def test_near_copies_equal_brute_force(spark, corpus, monkeypatch, unit):
         if doc_id is not None:
             least[g] = doc_id if least[g] is None else min(least[g], doc_id)
     wanted = Counter((doc_id, len(s), least[g] if s else doc_id) for (doc_id, _), s, g in zip(corpus, sets, group))
-    found = similarity.link_documents(frame(spark, corpus)).drop("row_key")
+    found = similarity.link_documents(frame(spark, corpus)).drop("row_key", "group_id")
     assert Counter(map(tuple, found.collect())) == wanted
 
 

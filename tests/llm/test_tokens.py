@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -37,8 +38,11 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, start long, ids string")  # the last two names clash
 
 
+library = lru_cache(load_tokenizer)
+
+
 def whole_ids(path, text, end_id):
-    found = load_tokenizer(path).encode(text or "", add_special_tokens=False).ids
+    found = library(path).encode(text or "", add_special_tokens=False).ids
     return np.array([*found, end_id], "<u4")
 
 
