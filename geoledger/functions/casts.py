@@ -28,7 +28,9 @@ def to_year(c: Column | str) -> Column:
 
 
 def to_coordinate(c: Column | str) -> Column:
-    return _try_cast(_col(c), "double")
+    """A number as text or value; the suffixes and words that a cast to double accepts are junk here."""
+    number = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+    return F.when(_col(c).cast("string").rlike(number), _try_cast(_col(c), "double"))
 
 
 def _try_cast(c: Column, type_name: str) -> Column:

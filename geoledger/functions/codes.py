@@ -37,7 +37,7 @@ def normalize_code(c: Column | str, width: int = 10, drop_decimal_suffix: bool =
 
 def is_ten_digits(c: Column | str) -> Column:
     """True when the text is exactly ten ASCII digits; NULL stays NULL."""
-    return _col(c).rlike("^[0-9]{10}$")
+    return _col(c).rlike(r"\A[0-9]{10}\z")
 
 
 def normalize_name(c: Column | str) -> Column:

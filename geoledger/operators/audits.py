@@ -191,16 +191,25 @@ def audit_flood_required_fields(
 # Page-level audits
 # ---------------------------------------------------------------------------
 
-def _missing_pages(extract_pages: DataFrame, page_count: Column, max_pages: int) -> DataFrame:
-    """'missing_page' rows for numbers 1..page_count (at most ``max_pages``) with no landed page.
+# Page numbers that one row is expanded to at a time.
+PAGE_CHUNK = 10_000
 
-    ``extract_pages`` has one row per landed page: extract_id, requested_page.
+
+def _missing_pages(extract_pages: DataFrame, page_count: Column, sample_pages: int | None) -> DataFrame:
+    """'missing_page' rows for numbers 1..page_count with no landed page; a sample expects its first pages only.
+
+    ``extract_pages`` has one row per landed page: extract_id, requested_page. Numbers are
+    made in chunks, so no row grows with the declared total.
     """
+    last = F.col("n_pages") if sample_pages is None else F.least(F.col("n_pages"), F.lit(sample_pages))
     expected = (
         extract_pages.groupBy("extract_id")
         .agg(F.first(page_count, ignorenulls=True).alias("n_pages"))
         .where(F.col("n_pages") >= 1)
-        .select("extract_id", F.explode(F.sequence(F.lit(1), F.least(F.col("n_pages"), F.lit(max_pages)))).alias("page"))
+        .select("extract_id", last.cast("long").alias("last"))
+        .select("extract_id", "last", F.explode(F.sequence(F.lit(1).cast("long"), "last", F.lit(PAGE_CHUNK).cast("long"))).alias("low"))
+        .select("extract_id", F.explode(F.sequence("low", F.least("last", F.col("low") + PAGE_CHUNK - 1))).alias("page"))
+        .withColumn("page", F.col("page").cast("int"))
     )
     landed = extract_pages.select("extract_id", F.col("requested_page").alias("page")).distinct()
     return expected.join(landed, ["extract_id", "page"], "left_anti").withColumn("violation", F.lit("missing_page"))
@@ -252,7 +261,7 @@ def audit_project_pagination(
         ],
     )
     landed = checked.select("extract_id", "requested_page", "p1")
-    missing = _missing_pages(landed, F.col("p1"), min(max_pages, sample_pages or max_pages))
+    missing = _missing_pages(landed, F.col("p1"), sample_pages)
     no_first = (
         pages.select("extract_id").distinct()
         .join(first, "extract_id", "left_anti")
@@ -303,7 +312,7 @@ def audit_flood_pages(
         "extract_id", F.lit(0).alias("page"), F.lit("bad_total").alias("violation")
     )
     missing = _missing_pages(
-        checked.select("extract_id", "requested_page", "p"), F.col("p"), min(max_pages, sample_pages or max_pages))
+        checked.select("extract_id", "requested_page", "p"), F.col("p"), sample_pages)
     return per_page.unionByName(bad_total).unionByName(missing).distinct()
 
 
@@ -395,8 +404,8 @@ def feature_object_id_text(features: DataFrame, layers: DataFrame) -> DataFrame:
     return features.join(ids, "extract_id", "left").withColumn(
         "object_id_text",
         F.when(
-            F.col("props_is_object") & F.col("id_field").isNotNull(),
-            F.try_variant_get("props", F.concat(F.lit("$."), F.col("id_field")), "string"),
+            F.col("props_is_object") & (F.length("id_field") > 0) & ~F.contains("id_field", F.lit("'")),
+            F.try_variant_get("props", F.concat(F.lit("$['"), F.col("id_field"), F.lit("']")), "string"),
         ),
     )
 
@@ -494,8 +503,8 @@ def audit_population_release(
         [
             ("bad_key", _differs(F.size("key"), F.lit(2))),
             ("bad_values", _differs(F.size("values"), F.lit(1))),
-            ("bad_code", ~F.coalesce(F.col("code").rlike("^[0-9]{10}$"), F.lit(False))),
-            ("not_integer", ~F.coalesce(value.rlike("^-?[0-9]+$"), F.lit(False))),
+            ("bad_code", ~F.coalesce(F.col("code").rlike(r"\A[0-9]{10}\z"), F.lit(False))),
+            ("not_integer", ~F.coalesce(value.rlike(r"\A-?[0-9]+\z"), F.lit(False))),
         ],
     )
     repeated_codes = (

@@ -24,7 +24,7 @@ findings AS (
   UNION ALL SELECT extract_id, 0, 'bad_total' FROM first WHERE t IS NULL OR t <= 0
   UNION ALL SELECT e.extract_id, sq.page, 'missing_page'
             FROM (SELECT DISTINCT extract_id, pn FROM checked WHERE pn >= 1) e,
-                 LATERAL (SELECT unnest(range(1, CAST(least(e.pn, 10000) AS BIGINT) + 1)) AS page) sq
+                 LATERAL (SELECT unnest(range(1, CAST(e.pn AS BIGINT) + 1)) AS page) sq
             WHERE NOT EXISTS (SELECT 1 FROM flood_pages p WHERE p.extract_id = e.extract_id
                               AND p.requested_page = sq.page))
 SELECT DISTINCT extract_id, CAST(page AS INTEGER) AS page, violation FROM findings

@@ -31,7 +31,7 @@ findings AS (
   UNION ALL SELECT extract_id, requested_page, 'over_cap' FROM checked WHERE requested_page > 10000
   UNION ALL SELECT e.extract_id, s.page, 'missing_page'
             FROM (SELECT DISTINCT extract_id, p1 FROM checked WHERE p1 >= 1) e,
-                 LATERAL (SELECT unnest(range(1, least(e.p1, 10000) + 1)) AS page) s
+                 LATERAL (SELECT unnest(range(1, e.p1 + 1)) AS page) s
             WHERE NOT EXISTS (SELECT 1 FROM pages p WHERE p.extract_id = e.extract_id AND p.requested_page = s.page)
   UNION ALL SELECT DISTINCT extract_id, 1, 'missing_page' FROM pages
             WHERE extract_id NOT IN (SELECT extract_id FROM first))

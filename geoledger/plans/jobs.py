@@ -409,6 +409,8 @@ def key_gate_report(spark: SparkSession, source_dir: str) -> DataFrame:
         expected = merge.reconcile_merge(kept, merge.flood_only_contracts(collapsed, kept), merged).first()
         silver = pipeline.silver_projects(merged, pipeline.read("boundaries"), pipeline.read("places"))
         rows.append(("projects", silver, Gate(expected["expected_rows"], "contract_id", blank_key)))
+    else:
+        rows.append(("projects", local_rows(spark, [], "contract_id string"), Gate(0, "contract_id", None)))
     frames = [
         quality.gate_report_row(
             name, quality.gate_counts(df, gate), F.lit(gate.expected_rows).cast("long"), with_keys=True)

@@ -47,7 +47,10 @@ STAGE_INPUTS: dict[str, tuple[str, ...]] = {
 }
 TABLE_STAGE = {t: s for s, t in STAGES}
 # Tables derived from the paged APIs; a sample run writes them under a '_sample' name.
-API_DERIVED = frozenset({"bronze_projects", "bronze_flood", "projects", "dq_results"})
+API_DERIVED = frozenset({
+    "bronze_projects", "bronze_flood", "projects", "dq_results",
+    "rejected_project_extracts", "rejected_flood_extracts", "flood_schema_fingerprints", "run_log",
+})
 PUBLISHED, STOPPED = "PUBLISHED", "STOPPED"
 STAGE_REPORT_SCHEMA = "stage_order int, stage string, table_name string, status string, row_count bigint"
 
@@ -303,8 +306,9 @@ class Pipeline:
                 rows = self.run_stage(stage)
                 self._done.add(stage)
                 outcomes.append(StageOutcome(order, stage, self.table_name(table), PUBLISHED, rows))
-            except StageStopped as stop:
-                outcomes.append(StageOutcome(order, stage, self.table_name(table), STOPPED, None, stop.reason))
+            except (StageStopped, spatial.NoMatchableShapes) as stop:
+                reason = getattr(stop, "reason", str(stop))
+                outcomes.append(StageOutcome(order, stage, self.table_name(table), STOPPED, None, reason))
                 break
         self._log(outcomes)
         return outcomes
