@@ -2,24 +2,28 @@
 
 Landed rows (pages, records or features, and layer metadata) arrive as files in
 landing folders. One streaming query reads them all (a union of file streams with one
-aligned schema) and hands each micro-batch to ``foreachBatch``, which
-
-1. stores the batch's rows in a state table partitioned by batch;
-2. advances the event-time watermark: the latest ``fetched_at`` seen minus the lateness bound;
-3. lists pages of extracts already judged as late (they are not applied);
-4. judges every open extract whose latest page is older than the watermark, with the same
-   audits and typing as the batch ingest, and emits the rows of accepted extracts.
-
-Every output of a batch is written under that batch's id and replaced if the batch runs
-again, and the query's checkpoint records which batches committed, so a restart resumes
-where it stopped and emits each accepted row exactly once. ``finish`` judges the extracts
-still open when input ends.
+aligned schema). Each micro-batch stores its rows, one row per page and table that arrived,
+and the pages of extracts already judged: those are late and never applied.
+
+Once all files landed so far are read, however they were split into batches, the event-time
+watermark moves to the latest ``fetched_at`` that every table has reached, minus the lateness
+bound; records count with their page's ``fetched_at``. Every open extract whose latest page is
+older is then judged with the same audits and typing as the batch ingest, and the rows of
+accepted extracts are emitted. ``finish`` judges the extracts still open when input ends; input
+that lands later can still be processed.
+
+Only the page rows are read each time. Records are read when their extract is judged, from the
+batches that hold them.
+
+The parts that a batch or a judgement writes carry its id and are replaced if it runs again.
+Outputs count once their judgement is complete, so each accepted row is emitted exactly once,
+whatever restarts there are.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -31,7 +35,8 @@ from geoledger.operators import bronze
 from geoledger.operators.joins import broadcast_if_bounded
 from geoledger.session import RunContext, local_rows
 
-FINAL_BATCH = 1 << 40
+ARRIVAL_SCHEMA = "table_name string, extract_id string, page_file string, fetched_at timestamp, batch bigint"
+JUDGED_SCHEMA = "extract_id string, status string, batch bigint"
 
 PROJECT_PAGE_SCHEMA = (
     "extract_id string, page_file string, requested_page int, requested_limit int, "
@@ -78,7 +83,7 @@ class ExtractStream:
         sources: dict[str, str],
         state_dir: str,
         lateness: timedelta = timedelta(hours=6),
-        max_files_per_trigger: int = 1,
+        max_files_per_trigger: int = 1000,
         max_pages: int = settings.DEFAULT_MAX_PAGES,
     ):
         if kind not in ("project", "flood"):
@@ -121,10 +126,9 @@ class ExtractStream:
     def _state_schema(self) -> str:
         return ", ".join(f"`{n}` {t}" for n, t in self.wide.items()) + ", table_name string, batch bigint"
 
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        """Replace this batch's partition of ``name`` (idempotent when a batch runs again)."""
-        df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self._path(name))
+    def _write(self, df: DataFrame, name: str, batch_id: int, *partitions: str) -> None:
+        """Replace the part of ``name`` that a batch or judgement writes, also when it is now empty."""
+        df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{self._path(name)}/batch={batch_id}")
 
     # ---------------------------------------------------------------- the query
     def _stream(self) -> DataFrame:
@@ -142,7 +146,7 @@ class ExtractStream:
         return reduce(lambda a, b: a.unionByName(b), frames)
 
     def run_available(self) -> None:
-        """Process every file landed so far, in micro-batches, then stop (resumable)."""
+        """Read every file landed so far, in micro-batches, judge the extracts now due, then stop (resumable)."""
         query = (
             self._stream().writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", self._path("query_checkpoint"))
@@ -150,53 +154,61 @@ class ExtractStream:
             .start()
         )
         query.awaitTermination()
+        self._judge(end_of_input=False)
 
     def finish(self) -> None:
         """Input has ended: judge every extract still open."""
-        self._judge(FINAL_BATCH, end_of_input=True)
+        self._judge(end_of_input=True)
 
     # ------------------------------------------------------------------ batches
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._write(batch, "landed", batch_id)
-        landed = self._read("landed", self._state_schema())
-        judged = self._read("judged", "extract_id string, status string, batch bigint").where(
-            F.col("batch") < batch_id)
-        this_batch = landed.where((F.col("batch") == batch_id) & (F.col("table_name") == self.page_table))
-        late = this_batch.join(judged.select("extract_id"), "extract_id", "left_semi").select(
-            "extract_id", "page_file", "fetched_at")
-        self._write(late, "late_pages", batch_id)
-        self._judge(batch_id, end_of_input=False)
-
-    def _judge(self, batch_id: int, end_of_input: bool) -> None:
-        landed = self._read("landed", self._state_schema()).where(F.col("batch") <= batch_id)
-        judged = self._read("judged", "extract_id string, status string, batch bigint").where(
-            F.col("batch") < batch_id)
-        timed = landed.where(F.col("fetched_at").isNotNull())
-        # Pages that arrived after their extract was judged are never applied.
-        judged_at = judged.select("extract_id", F.col("batch").alias("judged_batch"))
-        applied = landed.join(judged_at, "extract_id", "left_anti")
-        latest = applied.where(F.col("table_name") == self.page_table).groupBy("extract_id").agg(
-            F.max("fetched_at").alias("latest"))
-        if end_of_input:
-            due = latest
-        else:
-            watermark = timed.agg(F.max("fetched_at").alias("m")).first()["m"]
+        self._write(batch, "landed", batch_id, "table_name")
+        landed = self._read("landed", self._state_schema()).where(F.col("batch") == batch_id)
+        arrived = landed.groupBy("table_name", "extract_id", "page_file").agg(F.max("fetched_at").alias("fetched_at"))
+        self._write(arrived, "arrivals", batch_id)
+        pages = landed.where(F.col("table_name") == self.page_table).select("extract_id", "page_file", "fetched_at")
+        self._write(pages.join(self._judged(), "extract_id", "left_semi"), "late_pages", batch_id)
+
+    def _judged(self) -> DataFrame:
+        return self._read("judged", JUDGED_SCHEMA)
+
+    def _watermark(self, arrivals: DataFrame) -> datetime | None:
+        """The event time that every table has reached, minus the lateness bound; None before all have rows."""
+        page_times = arrivals.where(F.col("table_name") == self.page_table).groupBy("extract_id", "page_file").agg(
+            F.max("fetched_at").alias("page_time"))
+        reached = (
+            arrivals.join(page_times, ["extract_id", "page_file"], "left").groupBy("table_name")
+            .agg(F.max(F.coalesce("fetched_at", "page_time")).alias("latest")).where(F.col("latest").isNotNull())
+            .agg(F.count(F.lit(1)).alias("tables"), F.min("latest").alias("latest")).first()
+        )
+        return reached["latest"] - self.lateness if reached["tables"] == len(self.sources) else None
+
+    def _judge(self, end_of_input: bool) -> None:
+        last = self._judged().agg(F.max("batch").alias("id")).first()["id"]
+        judgement = 0 if last is None else last + 1
+        arrivals = self._read("arrivals", ARRIVAL_SCHEMA)
+        due = arrivals.join(self._judged(), "extract_id", "left_anti").groupBy("extract_id").agg(
+            F.max(F.when(F.col("table_name") == self.page_table, F.col("fetched_at"))).alias("latest"),
+            F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"),
+        )
+        if not end_of_input:
+            watermark = self._watermark(arrivals)
             if watermark is None:
                 return
-            due = latest.where(F.col("latest") < F.lit(watermark - self.lateness))
+            due = due.where(F.col("latest") < F.lit(watermark))
         due = due.checkpoint(eager=True)
-        due_count = due.count()
-        if due_count == 0:
+        span = due.agg(F.count(F.lit(1)).alias("extracts"), F.min("first_batch").alias("first"),
+                       F.max("last_batch").alias("last")).first()
+        if span["extracts"] == 0:
             return
-        due = broadcast_if_bounded(due, due_count)
-        rows = applied.join(due.select("extract_id"), "extract_id", "left_semi")
-        outputs = self._ingest(rows, due)
-        accepted, rejected = outputs
-        self._write(accepted, "output", batch_id)
-        self._write(rejected, "rejected", batch_id)
+        due = broadcast_if_bounded(due.select("extract_id", "latest"), span["extracts"])
+        rows = self._read("landed", self._state_schema()).where(
+            F.col("batch").between(span["first"], span["last"])).join(due.select("extract_id"), "extract_id", "left_semi")
+        accepted, rejected = self._ingest(rows, due)
+        self._write(accepted, "output", judgement)
+        self._write(rejected, "rejected", judgement)
         status = due.join(rejected.select("extract_id", F.lit("REJECTED").alias("s")), "extract_id", "left")
-        self._write(status.select("extract_id", F.coalesce("s", F.lit("ACCEPTED")).alias("status")), "judged",
-                    batch_id)
+        self._write(status.select("extract_id", F.coalesce("s", F.lit("ACCEPTED")).alias("status")), "judged", judgement)
 
     def _table(self, rows: DataFrame, name: str) -> DataFrame:
         cols = [n for n, _ in _columns(self.spark, next(s.schema for s in self.sources if s.name == name))]
@@ -208,30 +220,34 @@ class ExtractStream:
         if self.kind == "project":
             audit = bronze.ProjectAudit.of(self._table(rows, "api_pages"), self._table(rows, "api_records"),
                                            self.max_pages)
-            typed = bronze.bronze_projects(audit.accepted_records(), run)
+            landed, typed = audit.records, bronze.bronze_projects
         else:
             audit = bronze.FloodAudit.of(self._table(rows, "flood_layers"), self._table(rows, "flood_pages"),
                                          self._table(rows, "flood_features"), self.max_pages)
-            typed = bronze.bronze_flood(audit.accepted_features(), run)
-        stamped = typed.join(due.select("extract_id", "latest"), "extract_id").withColumns({
+            landed, typed = audit.features, bronze.bronze_flood
+        rejected = bronze.rejected_extracts_report(audit.findings()).checkpoint(eager=True)
+        accepted = typed(landed.join(rejected.select("extract_id"), "extract_id", "left_anti"), run)
+        stamped = accepted.join(due, "extract_id").withColumns({
             "run_id": F.col("extract_id"), "load_ts": F.col("latest"),
         }).drop("latest")
-        rejected = bronze.rejected_extracts_report(audit.findings())
         return stamped, rejected
 
     # ------------------------------------------------------------------ results
     def output(self) -> DataFrame:
         """Every emitted row of accepted extracts."""
-        return self._read_output("output")
+        return self._of_complete_judgements("output")
 
     def rejected(self) -> DataFrame:
-        return self._read_output("rejected")
+        """Every rejected extract with its violation kinds."""
+        return self._of_complete_judgements("rejected")
 
     def late_pages(self) -> DataFrame:
-        return self._read_output("late_pages")
+        """Every page that arrived after its extract was judged."""
+        return self._read("late_pages", "extract_id string, page_file string, fetched_at timestamp")
 
-    def _read_output(self, name: str) -> DataFrame:
+    def _of_complete_judgements(self, name: str) -> DataFrame:
         try:
-            return self.spark.read.parquet(self._path(name)).drop("batch")
+            found = self.spark.read.parquet(self._path(name))
         except AnalysisException:
             return local_rows(self.spark, [], "extract_id string")
+        return found.join(F.broadcast(self._judged().select("batch").distinct()), "batch", "left_semi").drop("batch")
