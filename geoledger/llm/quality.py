@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +88,7 @@ def fit_quality(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.array([text_statistics(text) for text in batch["text"].to_pylist()], pa.list_(pa.float64()))
+            rows = pa.array([text_statistics(text.as_py()) for text in batch["text"]], pa.list_(pa.float64()))
             yield pa.record_batch([batch["label"], batch["calibrates"], rows], ["label", "calibrates", "statistics"])
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -128,8 +127,8 @@ def fit_quality(
 def quality_score(text: Column | str, model: QualityModel) -> Column:
     """From 0 to 1, higher where a document is more likely good; null and empty texts are scored too."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([text_statistics(text) for text in texts]).reshape(-1, STATISTICS)))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(np.array([text_statistics(text.as_py()) for text in texts]).reshape(-1, STATISTICS)))
 
     return score(text)

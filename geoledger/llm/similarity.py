@@ -22,7 +22,7 @@ from geoledger.operators.joins import broadcast_if_bounded
 
 WORDS = 5
 #: Bytes of text that are hashed together; longer texts are hashed in parts.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 #: Shingles are counted by this many of their leading bits; the counts fit a few megabytes.
 CELL_BITS = 22
 COUNT_ROWS = 16
@@ -159,8 +159,8 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << CELL_BITS, np.int64)
     for batch in batches:
         sizes, ids, sketches = [], [], []
-        for shingles, bounds in shingle_sets(batch["text"].to_pylist()):
-            np.add(counts, np.bincount(_cells(shingles), minlength=len(counts)), out=counts)
+        for shingles, bounds in shingle_sets(text.as_py() for text in batch["text"]):
+            np.add.at(counts, _cells(shingles), 1)
             sizes.append(np.diff(bounds))
             ids.append(_set_ids(shingles, bounds))
             sketches += _sketches(shingles, bounds)
@@ -183,7 +183,7 @@ def _rarest(cell_counts: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shingles, bounds in shingle_sets(batch["text"].to_pylist()):
+            for shingles, bounds in shingle_sets(text.as_py() for text in batch["text"]):
                 sizes = np.diff(bounds)
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 order = np.lexsort((shingles, cell_counts[_cells(shingles)], row))
@@ -317,7 +317,7 @@ def _search(table: pa.Table) -> pa.Table:
 def _own_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
-        for shingles, bounds in shingle_sets(batch["text"].to_pylist()):
+        for shingles, bounds in shingle_sets(text.as_py() for text in batch["text"]):
             sets = [shingles[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
             names = [name for name in batch.schema.names if name != "text"]
             kept = [batch[name][at : at + len(sets)] for name in names]
