@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoledger import settings
@@ -359,11 +359,39 @@ def audit_layer_metadata(
 
 def layer_schema_fingerprint(layers: DataFrame) -> DataFrame:
     """Order- and repeat-independent SHA-256 of each extract's declared field names."""
+    return _declared_fields(layers).select("extract_id", F.size("names").cast("int").alias("field_count"), "fingerprint")
+
+
+def _declared_fields(layers: DataFrame) -> DataFrame:
+    """Sorted distinct field names and their fingerprint, for extracts that declare a field list."""
     names = F.array_sort(F.array_distinct(F.filter("field_names", lambda x: x.isNotNull())))
     return layers.where(F.col("field_names").isNotNull()).select(
-        "extract_id",
-        F.size(names).cast("int").alias("field_count"),
-        F.sha2(F.array_join(names, "|"), 256).alias("fingerprint"),
+        "extract_id", "fetched_at", names.alias("names"), F.sha2(F.array_join(names, "|"), 256).alias("fingerprint"))
+
+
+def layer_schema_drift(layers: DataFrame) -> DataFrame:
+    """Extracts whose declared fields differ from the extract before, with the fields that came and went.
+
+    Extracts follow each other by ``fetched_at``, then id. Each day is ordered on its own and
+    takes over the last extract of the day before it that has any.
+    """
+    declared = _declared_fields(layers).withColumn("day", F.to_date("fetched_at"))
+    extract = F.struct("extract_id", "fingerprint", "names")
+    carried = declared.groupBy("day").agg(
+        F.max_by(extract, F.struct("fetched_at", "extract_id")).alias("last")
+    ).select("day", F.lag("last").over(Window.orderBy("day")).alias("carried"))
+    before = F.lag(extract).over(Window.partitionBy("day").orderBy("fetched_at", "extract_id"))
+    return (
+        declared.withColumn("before", before).join(carried, "day")
+        .withColumn("before", F.coalesce("before", "carried"))
+        .where(F.col("fingerprint") != F.col("before.fingerprint"))
+        .select(
+            "extract_id", "fetched_at", "fingerprint",
+            F.col("before.extract_id").alias("previous_extract_id"),
+            F.col("before.fingerprint").alias("previous_fingerprint"),
+            F.array_sort(F.array_except("names", "before.names")).alias("added_fields"),
+            F.array_sort(F.array_except("before.names", "names")).alias("removed_fields"),
+        )
     )
 
 

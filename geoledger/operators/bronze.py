@@ -191,6 +191,25 @@ def rejected_extracts_report(*findings: DataFrame) -> DataFrame:
     )
 
 
+def rejected_extract_rows(projects: ProjectAudit, flood: FloodAudit) -> DataFrame:
+    """Every landed row of a rejected extract, with the extract's violation kinds and the row's own."""
+    report = rejected_extracts_report(projects.findings(), flood.findings()).select("source", "extract_id", "violations")
+    at = ["source", "extract_id", "page_file", "position"]
+    rows = projects.records.select(
+        F.lit("project").alias("source"), *at[1:], "record_json", F.lit(None).cast("string").alias("geometry_json")
+    ).unionByName(flood.features.select(
+        F.lit("flood").alias("source"), *at[1:], F.col("properties_json").alias("record_json"), "geometry_json"))
+    own = audits.union_all([
+        found.select(F.lit(source).alias("source"), *at[1:], "violation")
+        for source, audit in (("project", projects), ("flood", flood))
+        for found in (audit.record_path, audit.required_fields)
+    ]).groupBy(*at).agg(F.array_sort(F.collect_set("violation")).alias("row_violations"))
+    return rows.join(report, ["source", "extract_id"]).join(own, at, "left").select(
+        *at, "violations", F.coalesce("row_violations", F.array().cast("array<string>")).alias("row_violations"),
+        "record_json", "geometry_json",
+    )
+
+
 def bronze_projects(accepted: DataFrame, run: RunContext) -> DataFrame:
     """Type accepted project records (parsed by :func:`audits.parsed_records`)."""
     doc = F.col("doc")

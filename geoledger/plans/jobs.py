@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geoledger import settings
 from geoledger.functions.codes import strip_spaces
-from geoledger.operators import audits, conform, headers, merge, quality, reports, spatial
+from geoledger.operators import audits, bronze, conform, headers, merge, quality, reports, spatial
 from geoledger.operators.quality import Gate
 from geoledger.plans.pipeline import (
     MissingInput,
@@ -137,9 +137,10 @@ def detect_header_row(spark: SparkSession, source_dir: str) -> DataFrame:
 def workbook_canonical_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Canonical place rows of the selected workbook."""
     pipeline = pipeline_for(spark, source_dir, "canonical")
-    return pipeline.canonical_rows().select(
-        "source_row_number", *settings.PLACE_FIELDS
-    )
+    rows = pipeline.canonical_rows().select("source_row_number", *settings.PLACE_FIELDS)
+    if rows.isEmpty():
+        raise StageStopped("workbook_canonical_rows", "workbook has no data rows")
+    return rows
 
 
 def rejected_extracts_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,6 +148,17 @@ def rejected_extracts_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline_for(spark, source_dir, "rejected").rejected_extracts()
 
 
+def rejected_extract_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed row held back by a rejected extract, for review."""
+    pipeline = pipeline_for(spark, source_dir, "rejected-rows")
+    return bronze.rejected_extract_rows(pipeline.project_audit, pipeline.flood_audit)
+
+
+def flood_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flood extracts whose declared fields differ from the extract before."""
+    return audits.layer_schema_drift(audits.parsed_layers(read_landing(spark, source_dir).flood_layers))
+
+
 # ----------------------------------------------------------------------------- stages
 
 def ingest_project_api(spark: SparkSession, source_dir: str) -> DataFrame:
