@@ -20,7 +20,7 @@ from geoledger.llm.tokens import text_encoder
 
 PIECES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()})
 #: Ids that a task holds as finished pieces, unless one document has more.
-BATCH_IDS = 4_000_000
+BATCH_IDS = 1_000_000
 #: Bits of a sequence id that number the sequences within a group.
 SEQUENCE_BITS = 32
 
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int =
         encoder = text_encoder(tokenizer)
         for batch in batches:
             rows, held = [], 0
-            for doc_id, found in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), encoder.encode(text.as_py() for text in batch["text"])):
                 ids = np.append(found, np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]

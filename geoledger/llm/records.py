@@ -69,7 +69,7 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, folder: str, par
         encoder, total, offsets, at = text_encoder(tokenizer), 0, [], 0
         with storage.create(path) as out:
             for batch in batches:
-                for doc_id, found in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+                for doc_id, found in zip(batch["doc_id"].to_pylist(), encoder.encode(text.as_py() for text in batch["text"])):
                     known = doc_id is not None
                     ids = np.append(found, np.uint32(end_id)).astype(id_type)
                     offsets.append(at)

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Characters of text that are encoded together; longer texts are encoded in parts.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 #: A space that does not start a new word: white space or the end follows.
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
@@ -61,7 +61,7 @@ class TextEncoder:
     ``memo_words`` bounds the words kept; the memo starts anew when it is full.
     """
 
-    def __init__(self, path: str, memo_words: int = 1_000_000):
+    def __init__(self, path: str, memo_words: int = 500_000):
         self.tokenizer = load_tokenizer(path)
         self.memo_words = memo_words
         self.memo: dict[str, bytes] = {}
