@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def left_join_keyed_rows(left: DataFrame, right: DataFrame, keys: list[str], joinable: Column | None = None) -> DataFrame:
-    """Left join in which rows that cannot match skip the join.
+    """Left join that spreads the rows which cannot match.
 
     A shuffled join sends every row with a NULL key to the same task; when many rows have
-    no key (no coordinates, no place code) that task holds them all. Here those rows
-    bypass the join and get NULL right-side columns, and only joinable rows shuffle.
+    no key (no coordinates, no place code) that task holds them all. Here a further key
+    equals the hash of the keys (not negative) on both sides, and a hash of the whole row
+    (negative) for rows that cannot match, so one join serves all rows.
     ``joinable`` defaults to all keys being non-NULL.
     """
     if joinable is None:
         joinable = F.lit(True)
         for k in keys:
             joinable = joinable & F.col(k).isNotNull()
-    matched = left.where(joinable).join(right, keys, "left")
-    extra = [f for f in right.schema.fields if f.name not in keys]
-    unmatched = left.where(~F.coalesce(joinable, F.lit(False))).select(
-        *[F.col(c) for c in left.columns], *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-    )
-    return matched.unionByName(unmatched)
+    hashable = [f.name for f in left.schema if not re.search("map<|variant", f.dataType.simpleString())]
+    by_key = F.shiftrightunsigned(F.xxhash64(*[F.col(k).cast("string") for k in keys]), 1)
+    by_row = -1 - F.shiftrightunsigned(F.xxhash64(*hashable), 1)
+    spread = left.withColumn("_spread", F.when(joinable, by_key).otherwise(by_row))
+    return spread.join(right.withColumn("_spread", by_key), [*keys, "_spread"], "left").drop("_spread")
 
 
 # Rows of a key-only table (ids of extracts, files or sheets) that may be broadcast: a few

@@ -13,7 +13,11 @@ are indexed by a regular grid.
   to cells never multiplies points: it is a left join on the cell key that preserves the
   point rows exactly, with no aggregation or join back afterwards.
 
-Cell keys of points and edges use the same ``floor(v / grid)`` formula. Division by a
+Cells start at ``grid`` and double in size, level by level, until a part spans about
+``PART_CELLS`` of them at most, so a shape in projected metres costs no more than one in
+degrees. Points look up their cell once for every level in use.
+
+Cell keys of points and edges use the same ``floor(v / size)`` formula. Division by a
 positive constant is monotone, so a point whose coordinate lies within an edge's range
 always lands in a band and column that edge was indexed under.
 
@@ -30,7 +34,7 @@ hot cell of the point side. Points without usable coordinates never enter the jo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoledger import settings
@@ -41,6 +45,8 @@ POLYGON = "struct<type:string, coordinates:array<array<array<double>>>>"
 MULTIPOLYGON = "struct<type:string, coordinates:array<array<array<array<double>>>>>"
 # Approximate bytes per indexed edge in the cell table (five numbers plus struct overhead).
 EDGE_BYTES = 64
+# Cells that a part spans in either direction before larger ones are used.
+PART_CELLS = 64
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
@@ -95,18 +101,25 @@ def polygon_parts(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _cell(v, grid: float):
-    return F.floor(v / F.lit(grid))
+def _cell(v, size: Column | float):
+    return F.floor(v / F.lit(size))
+
+
+def _cell_size(level, grid: float) -> Column:
+    return F.lit(float(grid)) * F.pow(F.lit(2.0), level)
 
 
 def cell_index(parts: DataFrame, grid: float = settings.DEFAULT_RULES.grid_size) -> DataFrame:
-    """One row per grid cell: every part covering it, with the edges a point there may need."""
-    rings = parts.select(
-        "psgc_code", "part_index", "min_lon", "min_lat", "max_lon", "max_lat", F.explode("rings").alias("ring")
+    """One row per level and grid cell: every part covering it, with the edges a point there may need."""
+    extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
+    level = F.greatest(F.ceil(F.log2(extent / (PART_CELLS * grid))), F.lit(0)).cast("int")
+    size = _cell_size(F.col("level"), grid)
+    rings = parts.withColumn("level", F.coalesce(level, F.lit(0))).select(
+        "psgc_code", "part_index", "level", "min_lon", "min_lat", "max_lon", "max_lat", F.explode("rings").alias("ring")
     )
     n = F.size("ring")
     edges = rings.select(
-        "psgc_code", "part_index", "min_lon", "min_lat", "max_lon", "max_lat",
+        "psgc_code", "part_index", "level", "min_lon", "min_lat", "max_lon", "max_lat",
         F.explode(F.transform(
             F.sequence(F.lit(0), n - 1),
             lambda k: F.struct(
@@ -116,25 +129,25 @@ def cell_index(parts: DataFrame, grid: float = settings.DEFAULT_RULES.grid_size)
                 F.get(F.get(F.col("ring"), F.pmod(k + 1, n)), 1).alias("y2"),
             ),
         )).alias("e"),
-    ).select("psgc_code", "part_index", "min_lon", "min_lat", "max_lon", "max_lat", "e.*")
+    ).select("psgc_code", "part_index", "level", "min_lon", "min_lat", "max_lon", "max_lat", "e.*")
     finite = F.lit(True)
     for c in ("x1", "y1", "x2", "y2"):
         finite = finite & F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
     banded = edges.where(finite).select(
-        "psgc_code", "part_index", "min_lon", "min_lat", "max_lon", "max_lat",
-        F.struct("x1", "y1", "x2", "y2", _cell(F.greatest("x1", "x2"), grid).alias("reach")).alias("edge"),
-        F.explode(F.sequence(_cell(F.least("y1", "y2"), grid), _cell(F.greatest("y1", "y2"), grid))).alias("j"),
+        "psgc_code", "part_index", "level", "min_lon", "min_lat", "max_lon", "max_lat",
+        F.struct("x1", "y1", "x2", "y2", _cell(F.greatest("x1", "x2"), size).alias("reach")).alias("edge"),
+        F.explode(F.sequence(_cell(F.least("y1", "y2"), size), _cell(F.greatest("y1", "y2"), size))).alias("j"),
     )
-    bands = banded.groupBy("psgc_code", "part_index", "j").agg(
+    bands = banded.groupBy("psgc_code", "part_index", "level", "j").agg(
         F.first("min_lon").alias("min_lon"), F.first("min_lat").alias("min_lat"),
         F.first("max_lon").alias("max_lon"), F.first("max_lat").alias("max_lat"),
         F.collect_list("edge").alias("edges"),
     )
     per_cell = bands.select(
-        "psgc_code", "part_index", "j", "min_lon", "min_lat", "max_lon", "max_lat", "edges",
-        F.explode(F.sequence(_cell(F.col("min_lon"), grid), _cell(F.col("max_lon"), grid))).alias("i"),
+        "psgc_code", "part_index", "level", "j", "min_lon", "min_lat", "max_lon", "max_lat", "edges",
+        F.explode(F.sequence(_cell(F.col("min_lon"), size), _cell(F.col("max_lon"), size))).alias("i"),
     ).select(
-        "i", "j",
+        "level", "i", "j",
         F.struct(
             "psgc_code", "min_lon", "min_lat", "max_lon", "max_lat",
             F.transform(
@@ -143,7 +156,7 @@ def cell_index(parts: DataFrame, grid: float = settings.DEFAULT_RULES.grid_size)
             ).alias("edges"),
         ).alias("part"),
     ).where(F.size("part.edges") > 0)
-    return per_cell.groupBy("i", "j").agg(F.collect_list("part").alias("parts"))
+    return per_cell.groupBy("level", "i", "j").agg(F.collect_list("part").alias("parts"))
 
 
 # A point (px, py) against one edge e. d is the cross product of (e2 - e1) and (p - e1).
@@ -183,22 +196,30 @@ def assign_places_to_points(
     ).first()
     if not stats or stats["cells"] == 0:
         raise NoMatchableShapes("no matchable boundary shape to assign places from")
-    indexed = cells.withColumnsRenamed({"i": "_cell_i", "j": "_cell_j"})
-    if stats["edges"] * EDGE_BYTES + stats["cells"] * EDGE_BYTES <= broadcast_bytes:
-        indexed = F.broadcast(indexed)
+    small = stats["edges"] * EDGE_BYTES + stats["cells"] * EDGE_BYTES <= broadcast_bytes
 
     lon, lat = F.col("longitude"), F.col("latitude")
     usable = lon.isNotNull() & lat.isNotNull() & ~F.isnan(lon) & ~F.isnan(lat) \
         & (F.abs(lon) < F.lit(float("inf"))) & (F.abs(lat) < F.lit(float("inf")))
-    keyed = points.withColumns({
-        "_cell_i": F.when(usable, _cell(lon, grid)),
-        "_cell_j": F.when(usable, _cell(lat, grid)),
-    })
-    joined = left_join_keyed_rows(keyed, indexed, ["_cell_i", "_cell_j"], usable)
+    joined, found = points, []
+    for level in sorted(row["level"] for row in cells.select("level").distinct().collect()):
+        size = _cell_size(F.lit(level), grid)
+        keyed = joined.withColumns({
+            "_cell_i": F.when(usable, _cell(lon, size)),
+            "_cell_j": F.when(usable, _cell(lat, size)),
+        })
+        found.append(f"_parts_{level}")
+        indexed = cells.where(F.col("level") == level).select(
+            F.col("i").alias("_cell_i"), F.col("j").alias("_cell_j"), F.col("parts").alias(found[-1])
+        )
+        joined = left_join_keyed_rows(keyed, F.broadcast(indexed) if small else indexed, ["_cell_i", "_cell_j"], usable)
+        joined = joined.drop("_cell_i", "_cell_j")
+    parts_there = F.flatten(F.array_compact(F.array(*found))) if len(found) > 1 else F.col(found[0])
+    joined = joined.withColumn("parts", parts_there).drop(*found)
     codes = F.expr(_MATCHED_CODES.replace("px", "longitude").replace("py", "latitude"))
     out = joined.withColumn("_codes", F.when(usable & F.col("parts").isNotNull(), codes))
     count = F.coalesce(F.size("_codes"), F.lit(0)).cast("int")
     return out.withColumns({
         "psgc_code": F.when(count == 1, F.get(F.col("_codes"), 0)),
         "place_match_count": count,
-    }).drop("_cell_i", "_cell_j", "parts", "_codes")
+    }).drop("parts", "_codes")

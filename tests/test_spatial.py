@@ -6,8 +6,10 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from geoledger.operators import spatial
+from geoledger.operators.joins import left_join_keyed_rows
 
 
 def on_segment(px, py, x1, y1, x2, y2):
@@ -115,6 +117,29 @@ def test_results_do_not_depend_on_grid(spark):
     assert run(spark, shapes, points, grid=0.125) == run(spark, shapes, points, grid=2.0)
 
 
+def test_shapes_in_metres_beside_shapes_in_degrees(spark):
+    rng = random.Random(11)
+    shapes = [
+        ("degrees", [[star(118, 7, 1.5, 20, rng)]]),
+        ("metres", [[star(500_000, 900_000, 400_000, 30, rng)]]),
+        ("around", [[[[0, 0], [1024, 0], [1024, 1024], [0, 1024], [0, 0]]]]),
+    ]
+    points = [(f"d{j}", round(rng.uniform(116, 120) * 8) / 8, round(rng.uniform(5, 9) * 8) / 8) for j in range(100)]
+    points += [(f"m{j}", float(rng.randint(50_000, 950_000)), float(rng.randint(450_000, 1_350_000))) for j in range(100)]
+    got = run(spark, shapes, points, grid=0.125)
+    assert got == brute_force(shapes, points)
+    assert {count for _, count in got.values()} == {0, 1, 2}
+
+
+def test_rows_without_a_key_are_spread_and_kept(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (None, "c"), (3, "d")], "k long, name string")
+    right = spark.createDataFrame([(1, "one"), (3, "three")], "k int, word string")
+    joined = left_join_keyed_rows(left, right, ["k"], F.col("k") != 3)
+    assert joined.columns == ["k", "name", "word"]
+    found = sorted((tuple(row) for row in joined.collect()), key=str)
+    assert found == sorted([(1, "a", "one"), (2, "b", None), (None, "c", None), (None, "c", None), (3, "d", None)], key=str)
+
+
 def test_parts_drop_unusable_shapes(spark):
     shapes = spark.createDataFrame([
         ("A", '{"type":"Polygon","coordinates":[]}'),
