@@ -1,9 +1,12 @@
 """Searches vectors for those with the largest inner products.
 
 Rows are spread over lists around centres fitted on a sample, and a query visits the nearest
-lists. There, vectors are scanned in blocks of columns after a random rotation, which makes
-the distance over the first columns an estimate of the whole one: a test of that estimate
-abandons most candidates early. Those that remain are ranked on the original vectors.
+lists: as many as some of the queries need for all of their true neighbours, which are found
+by comparing these queries with every row. In a list, vectors are scanned in blocks of columns
+after a random rotation, which makes the distance over the first columns an estimate of the
+whole one: a test of that estimate abandons candidates early. Where it abandons few, as among
+vectors without clusters, whole products are cheaper. What remains is ranked on the original
+vectors.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,14 @@ COLUMNS = 16
 CERTAINTY = 2.1
 #: Rows and queries of one list that one task compares; larger lists are compared in blocks.
 UNIT_ROWS, UNIT_QUERIES = 8192, 2048
+#: Rows of a list on average; every visit copies the query, so lists are not small.
+LIST_ROWS = 4096
+#: Queries compared with every row to see how many lists have to be visited.
+MEASURED = 256
+#: Queries whose products with a list are held at a time.
+TOGETHER = 64
+#: Share of candidates up to which it pays to go on with single ones.
+FEW = 0.05
 
 
 @dataclass
@@ -33,6 +45,11 @@ class ListIndex:
         return (self.centres**2).sum(axis=1) - 2 * vectors @ self.centres.T
 
 
+def matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    """Vectors of ``size`` numbers as rows."""
+    return np.asarray(pc.list_flatten(column), np.float64).reshape(-1, size)
+
+
 def usable(vector: Column | str, size: int | None = None) -> Column:
     """Whether a vector is not null or zero, holds only finite numbers and has the given length."""
     number = lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)
@@ -41,14 +58,14 @@ def usable(vector: Column | str, size: int | None = None) -> Column:
 
 
 def fit_lists(vectors: DataFrame, size: int, rows: int, sample: int = 20_000, rounds: int = 8, seed: int = 5) -> ListIndex:
-    """Centres of about the square root of ``rows`` lists, 1,024 at most, from about ``sample`` of the rows."""
+    """Centres of lists of about ``LIST_ROWS`` rows, 1,024 at most, from about ``sample`` of the rows."""
     share = int(min(1.0, sample / max(rows, 1)) * (1 << 20))
     chosen = vectors.where(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(1 << 20)) < share).select("vector").toArrow()
     known = np.array(chosen["vector"].to_pylist(), np.float64).reshape(-1, size)
     random = np.random.default_rng(seed)
     rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
     distinct = np.unique(known, axis=0)
-    count = max(1, min(int(rows**0.5), 1024, len(distinct)))
+    count = max(1, min(rows // LIST_ROWS, 1024, len(distinct)))
     index = ListIndex(distinct[random.choice(len(distinct), count, replace=False)] if len(distinct) else np.zeros((1, size)), rotation)
     for _ in range(rounds if count > 1 else 0):
         nearest = index.distances(distinct).argmin(axis=1)
@@ -58,27 +75,73 @@ def fit_lists(vectors: DataFrame, size: int, rows: int, sample: int = 20_000, ro
     return index
 
 
-def best_in_list(rows: np.ndarray, ids: np.ndarray, query: np.ndarray, rotated: np.ndarray, turned: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` rows with the largest inner products, smaller ids first among equals.
+def candidates(rows: np.ndarray, others: np.ndarray, queries: np.ndarray, rotation: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """For each query, positions of rows that include the ``k`` with the largest inner products.
 
-    ``rotated`` and ``turned`` are the rotated rows and query, in single precision.
+    ``others`` tells for each query which rows may be found.
+    """
+    rotated, turned = (rows @ rotation).astype(np.float32), (queries @ rotation).astype(np.float32)
+    squares, size = (rows**2).sum(axis=1), rows.shape[1]
+    lengths = (queries**2).sum(axis=1)
+    close = 1e-12 * np.sqrt(lengths * squares.max(initial=0))  # products of equal vectors may differ by rounding
+    first = min(len(rows), max(4 * k, 512))
+    found = np.where(others[:, :first], queries @ rows[:first].T, -np.inf)
+    alive = None
+    if first < len(rows) and size > COLUMNS:
+        bound = np.partition(found, -k, axis=1)[:, -k] - close
+        limit = np.maximum(squares + (lengths - 2 * bound)[:, None], 0)  # the squared distance at that product
+        part, turn = rotated[:, :COLUMNS], turned[:, :COLUMNS]
+        partial = (part**2).sum(axis=1) + (turn**2).sum(axis=1)[:, None] - 2 * turn @ part.T
+        kept = (partial <= limit * (1 + CERTAINTY / COLUMNS**0.5) ** 2 * COLUMNS / size + 1e-5 * limit + 1e-6) & others
+        if kept.mean() <= FEW:
+            asks, alive = np.nonzero(kept)
+            partial, limit = partial[asks, alive], limit[asks, alive]
+            for start in range(COLUMNS, size, COLUMNS):
+                end = min(start + COLUMNS, size)
+                partial = partial + ((rotated[alive, start:end] - turned[asks, start:end]) ** 2).sum(axis=1)
+                slack = (1 + CERTAINTY / end**0.5) ** 2 if end < size else 1
+                kept = partial <= limit * (slack * end / size + 1e-5) + 1e-6
+                asks, alive, partial, limit = asks[kept], alive[kept], partial[kept], limit[kept]
+    if alive is not None:
+        yield from np.split(alive, np.searchsorted(asks, np.arange(1, len(queries))))
+        return
+    if first < len(rows):
+        found = np.where(others, queries @ rows.T, -np.inf)
+    for scores, allowed, slack in zip(found, others, close):
+        least = np.partition(scores, -k)[-k] - slack if len(scores) > k else -np.inf
+        yield np.flatnonzero((scores >= least) & allowed)
+
+
+def best_rows(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, rotation: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, positions and inner products of its ``k`` best rows, smaller ids first among equals.
+
+    Rows with the query's own id are left out.
     """
-    scores = lambda at: (rows[at] * query).sum(axis=1)
-    first = np.arange(min(len(rows), 4 * k))
-    found = scores(first)
-    if len(rows) > len(first):
-        bound = np.partition(found, -k)[-k]
-        alive = np.arange(len(first), len(rows))
-        limit = (rows[alive] ** 2).sum(axis=1) + (query**2).sum() - 2 * bound  # the squared distance at that product
-        partial, size = np.zeros(len(alive)), rows.shape[1]
-        for start in range(0, size, COLUMNS):
-            end = min(start + COLUMNS, size)
-            partial += ((rotated[alive, start:end] - turned[start:end]) ** 2).sum(axis=1)
-            slack = (1 + CERTAINTY / end**0.5) ** 2 if end < size else 1 + 1e-5
-            kept = partial <= limit * slack * end / size + 1e-6
-            alive, partial, limit = alive[kept], partial[kept], limit[kept]
-        first, found = np.concatenate([first, alive]), np.concatenate([found, scores(alive)])
-    return first[np.lexsort((ids[first], -found))[:k]]
+    for start in range(0, len(queries), TOGETHER):
+        block, own = queries[start : start + TOGETHER], query_ids[start : start + TOGETHER]
+        for query, at in zip(block, candidates(rows, own[:, None] != ids, block, rotation, k)):
+            scores = (rows[at] * query).sum(axis=1)
+            order = np.lexsort((ids[at], -scores))[:k]
+            yield at[order], scores[order]
+
+
+def lists_needed(listed: DataFrame, index: ListIndex, k: int) -> int:
+    """How many of its nearest lists a query visits until all true neighbours of ``MEASURED`` queries are found."""
+    size = index.centres.shape[1]
+    chosen = listed.where("asks").select("vec_id", "vector").dropDuplicates().orderBy(F.xxhash64("vec_id", "vector")).limit(MEASURED).toArrow()
+    queries, query_ids = matrix(chosen["vector"], size), np.asarray(chosen["vec_id"].cast(pa.int64()).fill_null(-1))
+    place = index.distances(queries).argsort(axis=1).argsort(axis=1)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, lists, ids = matrix(batch["vector"], size), np.asarray(batch["list"]), np.asarray(batch["vec_id"].fill_null(-1))
+            for number, (at, scores) in enumerate(best_rows(rows, ids, queries, query_ids, index.rotation, k)):
+                columns = [np.full(len(at), number), ids[at], scores, place[number, lists[at]] + 1]
+                yield pa.record_batch([pa.array(c) for c in columns], ["number", "vec_id", "score", "needed"])
+
+    found = listed.select("vec_id", "vector", "list").mapInArrow(compare, "number long, vec_id long, score double, needed long")
+    order = Window.partitionBy("number").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).agg(F.max("needed")).first()[0] or 0
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probed: int = 24, seen: int = 4000) -> DataFrame:
@@ -86,7 +149,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probed: int = 24,
 
     Needs vec_id and embedding; others are ignored. The score is the inner product in double
     precision; equal scores go by vec_id. A query visits at least ``probed`` lists and as many
-    as hold ``seen`` rows, so small tables are searched whole. Rows of the query's own vec_id
+    as hold ``seen`` rows, so small tables are searched whole. In larger ones it visits as many
+    as ``lists_needed`` measures, which are all lists where the vectors have no clusters. Rows of the query's own vec_id
     are no candidates. Vectors that are null, zero, of unusual length, or not finite
     throughout take no part. Repeated rows are candidates each; repeated queries count once.
     """
@@ -99,17 +163,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probed: int = 24,
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = np.array(batch["vector"].to_pylist()).reshape(-1, size)
+            known = matrix(batch["vector"], size)
             yield pa.record_batch([*batch.columns, pa.array(index.distances(known).argmin(axis=1))], [*batch.schema.names, "list"])
 
     listed = rows.mapInArrow(assign, "vec_id long, vector array<double>, asks boolean, list long").checkpoint()
     held = np.zeros(len(index.centres), np.int64)
     for number, n in listed.groupBy("list").count().collect():
         held[number] = n
+    probed = max(probed, lists_needed(listed, index, k)) if probed < len(held) else probed
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            order = index.distances(np.array(batch["vector"].to_pylist()).reshape(-1, size)).argsort(axis=1)
+            order = index.distances(matrix(batch["vector"], size)).argsort(axis=1)
             before = np.cumsum(held[order], axis=1) - held[order]
             lists = [o[: max(probed, np.searchsorted(b, seen))] for o, b in zip(order, before)]
             yield pa.record_batch([batch["vec_id"], batch["vector"], pa.array(lists, pa.list_(pa.int64()))], ["vec_id", "vector", "lists"])
@@ -127,14 +192,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probed: int = 24,
 
     def compare(table: pa.Table) -> pa.Table:
         asks, ids = np.asarray(table["asks"]), np.asarray(table["vec_id"].cast(pa.int64()).fill_null(-1))
-        known = np.array(table["vector"].to_pylist()).reshape(-1, size)
+        known = matrix(table["vector"], size)
         rows, row_ids = known[~asks], ids[~asks]
-        rotated, turned = (known @ index.rotation).astype(np.float32)[~asks], (known @ index.rotation).astype(np.float32)[asks]
-        found = []
-        for query_id, query, turn in zip(ids[asks], known[asks], turned):
-            at = best_in_list(rows, row_ids, query, rotated, turn, k + int(np.sum(row_ids == query_id)))
-            at = at[row_ids[at] != query_id][:k]
-            found.append((np.full(len(at), query_id), row_ids[at], (rows[at] * query).sum(axis=1)))
+        best = best_rows(rows, row_ids, known[asks], ids[asks], index.rotation, k)
+        found = [(np.full(len(at), query_id), row_ids[at], scores) for query_id, (at, scores) in zip(ids[asks], best)]
         columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, t) for t in (np.int64, np.int64, np.float64)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 

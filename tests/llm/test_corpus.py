@@ -163,6 +163,34 @@ def test_vector_search_recall(spark):
     assert len(found) == 60 and hits / 1200 >= 0.9
 
 
+@pytest.mark.parametrize("list_rows", [None, 100])
+def test_vector_search_without_clusters(spark, monkeypatch, list_rows):
+    """Unit vectors in all directions: a query's neighbours lie in any list."""
+    if list_rows:
+        monkeypatch.setattr(vectors, "LIST_ROWS", list_rows)  # more lists than a query visits at least
+    known = np.random.default_rng(3).normal(size=(12_000, 64))
+    known /= np.linalg.norm(known, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(known)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for row in vectors.nearest(table, table["vec_id"] % 100 == 0).collect():
+        found[row.query_id].add(row.vec_id)
+    hits = sum(len(found[i] & set(np.argsort(-(known @ known[i]))[1:21].tolist())) for i in range(0, 12_000, 100))
+    assert hits >= 0.999 * 120 * 20
+
+
+def test_vector_scan_abandons_without_loss():
+    """Wide vectors in tight clusters: the first columns rule out most rows, and none of the nearest."""
+    rng = np.random.default_rng(4)
+    rows = np.repeat(rng.normal(size=(60, 128)), 50, axis=0) + rng.normal(scale=0.05, size=(3000, 128))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    rows = rows[rng.permutation(3000)]
+    ids, rotation = np.arange(3000), np.linalg.qr(rng.normal(size=(128, 128)))[0]
+    kept = list(vectors.candidates(rows, ids[:40, None] != ids, rows[:40], rotation, 5))
+    assert sum(map(len, kept)) < 0.05 * 40 * 3000
+    for i, (at, _) in enumerate(vectors.best_rows(rows, ids, rows[:40], ids[:40], rotation, 5)):
+        assert at.tolist() == [j for j in np.argsort(-(rows @ rows[i])) if j != i][:5]
+
+
 def test_vector_search_of_odd_rows(spark):
     rows = [
         (0, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]),
