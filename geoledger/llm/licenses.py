@@ -1,15 +1,16 @@
 """Finds licence notices in documents by how well known wordings compress them.
 
-Lines with a telling word are candidates. Each is compressed with every known notice as a
-dictionary; the notices that save most are compared with it word by word, and the closest
-is reported if the words that identify it are all there.
+The surroundings of telling words are candidates, with line breaks and comment marks as spaces,
+so a notice may be wrapped over lines. Where the words that identify a known notice lie close
+together, the text there is compared with it word by word, and compressed with it as a
+dictionary to tell how much of the text it explains.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -26,14 +27,28 @@ class Notice:
     telling: str
 
 
+@dataclass(frozen=True)
+class Found:
+    """A notice in a text, with telling words from ``start`` to ``end`` and all from ``first`` to ``last``."""
+
+    start: int
+    end: int
+    license: str
+    telling: frozenset[str]
+    notice: int
+    differing: int
+    first: int
+    last: int
+
+
 NOTICES = [
     Notice("MIT", "Released under the MIT License.", "mit"),
     Notice("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "granted free charge"),
     Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "apache 2.0"),
     Notice("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", "gnu general 2"),
     Notice("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", "gnu general 3"),
-    Notice("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3.", "gnu lesser 3"),
-    Notice("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3.", "gnu affero 3"),
+    Notice("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3.", "gnu lesser general 3"),
+    Notice("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3.", "gnu affero general 3"),
     Notice("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mozilla 2.0"),
     Notice("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution source binary permitted"),
     Notice("CC-BY-4.0", "Licensed under CC BY 4.0.", "cc by 4.0"),
@@ -43,87 +58,208 @@ NOTICES = [
     Notice("CC0-1.0", "To the extent possible under law, the author has waived all copyright under CC0 1.0.", "cc0 1.0"),
     Notice("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered public domain"),
     Notice("all-rights-reserved", "All rights reserved.", "all rights reserved"),
+    Notice("Apache-1.1", "The Apache Software License, Version 1.1", "apache 1.1"),
+    Notice("MPL-1.1", "Mozilla Public License Version 1.1", "mozilla 1.1"),
+    Notice("MPL-2.0", "Mozilla Public License Version 2.0", "mozilla 2.0"),
+    Notice("EPL-1.0", "Eclipse Public License v1.0", "eclipse 1.0"),
+    Notice("EPL-2.0", "Eclipse Public License v2.0", "eclipse 2.0"),
+    Notice("BSL-1.0", "Distributed under the Boost Software License, Version 1.0.", "boost 1.0"),
+    Notice("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "permission distribute fee granted"),
+    Notice("CC0-1.0", "Creative Commons Zero 1.0 Universal", "creative commons zero 1.0"),
 ]
-CUE = r"(?i)licen[cs]e|copyright|rights reserved|public domain|permission is|redistribution|creative commons"
-#: Characters kept on both sides of a cue in a long line.
-CONTEXT = 200
-_WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
-
-
-def candidate_blocks(line: str) -> list[str]:
-    """The line, or the surroundings of its cues where it is long."""
-    if len(line) <= 2 * CONTEXT:
-        return [line]
-    spans: list[list[int]] = []
-    for cue in re.finditer(CUE, line):
-        start, end = max(0, cue.start() - CONTEXT), cue.end() + CONTEXT
-        if spans and start <= spans[-1][1]:
-            spans[-1][1] = end
-        else:
-            spans.append([start, end])
-    return [line[start:end] for start, end in spans]
+
+
+def gnu_notices() -> Iterator[Notice]:
+    """Headers of the GNU licences in each version, and mentions without one."""
+    for short, name, versions in (
+        ("GPL", "General", "1.0 2.0 3.0"), ("LGPL", "Library General", "2.0"), ("LGPL", "Lesser General", "2.1 3.0"), ("AGPL", "Affero General", "3.0"),
+    ):
+        yield Notice(short, f"licensed under the GNU {name} Public License", f"under gnu {name}")
+        for version in versions.split():
+            number = version.removesuffix(".0")
+            for text, telling in (
+                (f"GNU {name} Public License version {number}", f"gnu {name} {number}"),
+                (f"under the terms of the GNU {name} Public License as published by the Free Software Foundation; either version {number} of the License", f"gnu {name} {number}"),
+                (f"licensed under the {short} version {number}", f"{short} {number}"),
+                (f"licensed under the {short}v{number}", f"{short}v{number}"),
+            ):
+                yield Notice(f"{short}-{version}", text, telling)
+
+
+def creative_commons_notices() -> Iterator[Notice]:
+    """Short and long names of the Creative Commons licences in each version, and without one."""
+    alike, works = ("ShareAlike", "Share Alike"), ("NoDerivatives", "NoDerivs", "No Derivative Works")
+    trade = ("NonCommercial", "Non-Commercial")
+    names = {
+        "BY": ["Attribution"],
+        "BY-SA": [f"Attribution-{a}" for a in alike],
+        "BY-NC": [f"Attribution-{t}" for t in trade],
+        "BY-ND": [f"Attribution-{w}" for w in works],
+        "BY-NC-SA": [f"Attribution-{t}-{a}" for t in trade for a in alike],
+        "BY-NC-ND": [f"Attribution-{t}-{w}" for t in trade for w in works],
+    }
+    for short, long in names.items():
+        for version in ("", " 1.0", " 2.0", " 2.5", " 3.0", " 4.0"):
+            license_ = f"CC-{short}{version}".replace(" ", "-")
+            for text in (f"CC {short}{version}", license_, *(f"Creative Commons {name}{version}" for name in long)):
+                if text != "CC BY":  # also said of copies of a letter
+                    yield Notice(license_, text, text)
+
+
+NOTICES += [*gnu_notices(), *creative_commons_notices()]
+CUE = r"(?i)licen[cs]e|copyright|rights\W+reserved|public\W+domain|permission\W+(?:is|to)\b|redistribution|creative\W+commons|(?-i:GPL|CC[ -]BY|CC0)"
+#: Characters kept on both sides of a cue.
+CONTEXT = 400
+#: What opens or closes a line of a comment.
+_MARKS = re.compile(r"(?im)^[ \t]*(?:(?:dnl|rem)\b|[#/*;%!|>\"'<-]+)|[*#/|]+[ \t\r]*$")
+_NAME = r"[(\t ]*[a-z0-9][a-z0-9.:+-]*[)\t ]*"
+_TAG = re.compile(rf"(?i)SPDX-License-Identifier:({_NAME}(?:\b(?-i:AND|OR|WITH)\b{_NAME})*)")
+_WORD = re.compile(r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*")
+_VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)?")
+
+
+def word_of(text: str) -> str:
+    """The word in lower case, a version without a leading v and a final .0."""
+    version = _VERSION.fullmatch(text.lower())
+    return version[1] if version else text.lower()
+
+
+def words_of(text: str) -> list[str]:
+    return [word_of(word) for word in _WORD.findall(text)]
+
+
+def candidate_blocks(text: str) -> Iterator[tuple[int, str]]:
+    """The surroundings of the cues in a text and where they begin; those that meet are one."""
+    start = end = 0
+    for cue in re.finditer(CUE, text):
+        if cue.start() - CONTEXT > end:
+            if end:
+                yield start, text[start:end]
+            start = cue.start() - CONTEXT
+        end = cue.end() + CONTEXT
+    if end:
+        yield start, text[start:end]
+
+
+def close_together(words: list[str], telling: frozenset[str], most: int) -> Iterator[tuple[int, int]]:
+    """First and last position of each shortest run of up to ``most`` words with all telling ones."""
+    last, before = {}, -1
+    for at, word in enumerate(words):
+        if word in telling:
+            last[word] = at
+            start = min(last.values())
+            if len(last) == len(telling) and start > before:
+                before = start
+                if at - start < most:
+                    yield start, at
+
+
+def differing_words(notice: list[str], words: list[str], telling: frozenset[str]) -> int:
+    """How many words differ, text around the notice aside; all of them if a telling one does."""
+    changes = difflib.SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
+    if not telling <= {word for c in changes if c[0] == "equal" for word in notice[c[1] : c[2]]}:
+        return len(notice)
+    inner = [c for c in changes if c[0] != "equal" and (c[1] not in (0, len(notice)) or c[0] != "insert")]
+    return sum(max(c[2] - c[1], min(c[4] - c[3], len(notice))) for c in inner)
 
 
 class NoticeFinder:
-    """Matches blocks with notices; keeps the answers of up to ``memo`` distinct blocks."""
+    """Finds notices in texts; keeps the answers for up to ``memo`` distinct wordings."""
 
     def __init__(self, notices: list[Notice], memo: int = 100_000):
         import zstandard
 
-        self.notices, self.memo, self.known = notices, memo, {}
+        self.zstd, self.notices, self.memo, self.known = zstandard, notices, memo, {}
         self.plain = zstandard.ZstdCompressor(level=3)
-        raw = zstandard.DICT_TYPE_RAWCONTENT
-        self.primed = [
-            zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(n.text.encode(), dict_type=raw)) for n in notices
-        ]
-        self.words = [_WORD.findall(n.text.lower()) for n in notices]
-
-    def find(self, block: str) -> list[tuple[str, float, int]]:
-        """License, share of bytes saved and number of differing words of each notice in the block."""
-        if block not in self.known:
+        self.words = [words_of(n.text) for n in notices]
+        self.telling = [frozenset(words_of(n.telling)) for n in notices]
+
+    def find(self, text: str) -> Iterator[tuple[int, str, float, int]]:
+        """Line, license, share of bytes saved and number of differing words of each notice in a text."""
+        line = counted = 0
+        for start, block in candidate_blocks(text):
+            for at, *found in sorted(self._find(block)):
+                line, counted = line + text.count("\n", counted, start + at), start + at
+                yield line, *found
+
+    def _find(self, block: str) -> Iterator[tuple[int, str, float, int]]:
+        blank = lambda match: " " * len(match[0])
+        for tag in _TAG.finditer(block):
+            for name in re.findall(r"(?i)[a-z0-9][a-z0-9.:+-]*", re.sub(r"\bWITH\b[(\t ]*[^)\t ]+|\b(?:AND|OR)\b(?=[(\t ])", " ", tag[1])):
+                name = name.rstrip("-")
+                yield tag.start(), name, self.saved(f"SPDX-License-Identifier: {name}", tag[0].strip()), 0
+        block = _MARKS.sub(blank, _TAG.sub(blank, block))
+        places = [(match.start(), match.end()) for match in _WORD.finditer(block)]
+        words = [word_of(block[start:end]) for start, end in places]
+        present, found = set(words), []
+        for number, (notice, telling) in enumerate(zip(self.words, self.telling)):
+            if telling <= present:
+                for start, end in close_together(words, telling, len(notice) * 3 // 2):
+                    differing, first, last = self.compare(number, words, start, end)
+                    if 2 * differing <= len(notice):
+                        found.append(Found(start, end, self.notices[number].license, telling, number, differing, first, last))
+        versioned = {re.sub(r"-[\d.]+$", "", f.license) for f in found if re.search(r"-[\d.]+$", f.license)}
+        over: dict[int, set[frozenset[str]]] = {}
+        for f in found:
+            for at in range(f.start, f.end + 1):
+                over.setdefault(at, set()).add(f.telling)
+        taken = set()
+        for f in sorted(found, key=lambda f: (f.differing, -len(self.words[f.notice]), f.start)):
+            own = {(f.license, at) for at in range(f.start, f.end + 1)}
+            if f.license in versioned or own & taken or any(f.telling < other for at in range(f.start, f.end + 1) for other in over[at]):
+                continue
+            taken |= own
+            wording = " ".join(block[places[f.first][0] : places[f.last][1] + 1].split())
+            yield places[f.start][0], f.license, self.saved(self.notices[f.notice].text, wording), f.differing
+
+    def compare(self, number: int, words: list[str], start: int, end: int) -> tuple[int, int, int]:
+        """Fewest differing words of a notice around its telling ones, and the positions compared."""
+        notice, telling = self.words[number], self.telling[number]
+        at = [i for i, word in enumerate(notice) if word in telling]
+        best = (len(notice), start, end)
+        for more in (0, len(notice) // 2):  # without and with room for words put in
+            first, last = max(0, start - at[0] - more), min(len(words), end + len(notice) - at[-1] + more)
+            key = (number, *words[first:last])
+            best = min(best, (self.kept(key, lambda: differing_words(notice, words[first:last], telling)), first, last - 1), key=lambda b: b[0])
+            if not best[0]:
+                break
+        return best
+
+    def saved(self, known: str, wording: str) -> float:
+        """Share of compressed bytes that a known text spares as a dictionary."""
+
+        def share() -> float:
+            primer = self.zstd.ZstdCompressionDict(known.encode(), dict_type=self.zstd.DICT_TYPE_RAWCONTENT)
+            data = wording.encode("utf-8", "replace")
+            return 1 - len(self.zstd.ZstdCompressor(level=3, dict_data=primer).compress(data)) / len(self.plain.compress(data))
+
+        return self.kept((known, wording), share)
+
+    def kept(self, key: tuple, answer: Callable[[], float]) -> float:
+        if key not in self.known:
             if len(self.known) >= self.memo:
                 self.known = {}
-            self.known[block] = self._find(block)
-        return self.known[block]
-
-    def _find(self, block: str) -> list[tuple[str, float, int]]:
-        data = block.encode("utf-8", "replace")
-        alone = len(self.plain.compress(data))
-        saved = [1 - len(c.compress(data)) / alone for c in self.primed]
-        words, best = _WORD.findall(block.lower()), {}
-        for at in sorted(range(len(saved)), key=lambda i: -saved[i]):
-            notice = self.notices[at]
-            if saved[at] <= 0 or not set(notice.telling.split()) <= set(words):
-                continue
-            changes = [c for c in difflib.SequenceMatcher(None, self.words[at], words, autojunk=False).get_opcodes() if c[0] != "equal"]
-            inner = [c for c in changes if c[1] not in (0, len(self.words[at])) or c[0] != "insert"]  # text around it is no change
-            differing = sum(max(c[2] - c[1], min(c[4] - c[3], len(self.words[at]))) for c in inner)
-            if 2 * differing <= len(self.words[at]) and differing <= best.get(notice.license, (0, differing))[1]:
-                best[notice.license] = (saved[at], differing)
-        return [(license_, *found) for license_, found in best.items()]
+            self.known[key] = answer()
+        return self.known[key]
 
 
 def find_notices(docs: DataFrame, notices: list[Notice] | None = None) -> DataFrame:
     """doc_id, line (from 0), license, saved and differing_words of every notice in a document.
 
     Needs doc_id and text; others are ignored. Null and empty texts have no notices; repeated
-    rows give repeated notices. ``saved`` is the share of compressed bytes that the known
-    wording spares.
+    rows give repeated notices. ``line`` is that of the first telling word. ``saved`` is the
+    share of compressed bytes that the known wording spares. SPDX tags give each licence they
+    name, known or not. A mention without a version is left out beside one with it.
     """
     known = notices if notices is not None else NOTICES
-    lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "block"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = NoticeFinder(known)
         for batch in batches:
-            rows = [
-                (doc_id, line, *found)
-                for doc_id, line, text in zip(*[column.to_pylist() for column in batch.columns])
-                for block in candidate_blocks(text)
-                for found in finder.find(block)
-            ]
+            rows = [(doc_id.as_py(), *found) for doc_id, text in zip(*batch.columns) for found in finder.find(text.as_py())]
             types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.int32()]
             columns = zip(*rows) if rows else [()] * 5
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "line", "license", "saved", "differing_words"])
 
-    return lines.where(F.col("block").rlike(CUE)).mapInArrow(run, "doc_id long, line int, license string, saved double, differing_words int")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(CUE))
+    return texts.mapInArrow(run, "doc_id long, line int, license string, saved double, differing_words int")

@@ -143,6 +143,28 @@ def test_notices_by_hand(spark):
     assert exact <= found and not {doc_id for doc_id, *_ in found} & {3, 4, 5, 7}
 
 
+def test_notices_wrapped_over_lines(spark):
+    docs = {
+        "/* x\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that": {(1, "BSD")},
+        "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy": {(0, "MPL-2.0")},
+        "// it under the terms of the GNU General Public License as published by\n// the Free Software Foundation, either version 3 of the License, or\n"
+        "// (at your option) any later version.\n//\n// See the GNU General Public License for more details.": {(0, "GPL-3.0")},
+        "under the terms of the GNU Lesser General Public\nLicense version 2.1 as published": {(0, "LGPL-2.1")},
+        "x\n// SPDX-License-Identifier: MIT\nint a;": {(1, "MIT")},
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */": {(0, "GPL-2.0-only"), (0, "BSD-3-Clause")},
+        "SPDX-License-Identifier: ISC and more": {(0, "ISC")},
+        "GNU General Public License, version 2 or version 3": {(0, "GPL-2.0"), (0, "GPL-3.0")},
+        "Text under CC BY-SA 3.0.": {(0, "CC-BY-SA-3.0")},
+        "Creative Commons\nAttribution-ShareAlike": {(0, "CC-BY-SA")},
+        "All rights reserved.\nAll rights\nreserved.": {(0, "all-rights-reserved"), (1, "all-rights-reserved")},
+        "Section 3 of the GNU tools in general needs no license": set(),
+    }
+    found = defaultdict(set)
+    for row in licenses.find_notices(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect():
+        found[row.doc_id].add((row.line, row.license))
+    assert [found[i] for i in range(len(docs))] == list(docs.values())
+
+
 def test_vector_search_recall(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(30, 32))
