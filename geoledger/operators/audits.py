@@ -372,17 +372,18 @@ def _declared_fields(layers: DataFrame) -> DataFrame:
 def layer_schema_drift(layers: DataFrame) -> DataFrame:
     """Extracts whose declared fields differ from the extract before, with the fields that came and went.
 
-    Extracts follow each other by ``fetched_at``, then id. Each day is ordered on its own and
-    takes over the last extract of the day before it that has any.
+    Extracts follow each other by ``fetched_at``, then id; those without ``fetched_at`` come
+    first. Each day is ordered on its own and takes over the last extract of the day before it
+    that has any.
     """
     declared = _declared_fields(layers).withColumn("day", F.to_date("fetched_at"))
     extract = F.struct("extract_id", "fingerprint", "names")
     carried = declared.groupBy("day").agg(
         F.max_by(extract, F.struct("fetched_at", "extract_id")).alias("last")
-    ).select("day", F.lag("last").over(Window.orderBy("day")).alias("carried"))
+    ).select(F.col("day").alias("carried_to"), F.lag("last").over(Window.orderBy("day")).alias("carried"))
     before = F.lag(extract).over(Window.partitionBy("day").orderBy("fetched_at", "extract_id"))
     return (
-        declared.withColumn("before", before).join(carried, "day")
+        declared.withColumn("before", before).join(carried, F.col("day").eqNullSafe(F.col("carried_to")))
         .withColumn("before", F.coalesce("before", "carried"))
         .where(F.col("fingerprint") != F.col("before.fingerprint"))
         .select(

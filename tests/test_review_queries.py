@@ -35,6 +35,16 @@ def test_schema_drift_compares_each_extract_with_the_one_before(spark):
         ("d", "c", ["A", "B", "y"], ["Y"]), ("e", "d", [], ["A", "B", "y"])]
 
 
+def test_schema_drift_places_extracts_without_a_time_first(spark):
+    layers = spark.createDataFrame([
+        (extract, json.dumps({"fields": [{"name": name} for name in names]}), at)
+        for extract, names, at in [("z", "XY", None), ("b", "X", None), ("a", "X", datetime(2026, 1, 1)), ("c", "X", datetime(2026, 1, 2))]
+    ], "extract_id string, metadata_json string, fetched_at timestamp")
+    found = audits.layer_schema_drift(audits.parsed_layers(layers)).orderBy("extract_id").collect()
+    assert [(r.extract_id, r.previous_extract_id, r.added_fields, r.removed_fields) for r in found] == [
+        ("a", "z", [], ["Y"]), ("z", "b", ["Y"], [])]
+
+
 def test_held_back_and_accepted_rows_make_up_all_landed_rows(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     held = jobs.rejected_extract_rows(spark, folder).cache()
