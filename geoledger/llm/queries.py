@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.llm import contamination, counts, licenses, packing, quality, records, similarity, urls, vectors, warc
+from geoledger.llm import bestfit, contamination, counts, licenses, packing, quality, records, similarity, urls, vectors, warc
 from geoledger.session import new_work_dir
 
 
@@ -37,6 +37,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(digests, packing.packing_groups(docs))
 
 
+def full_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in as few sequences of 4,096 tokens as possible: where each piece lies, and its checksum."""
+    docs = table(spark, folder, "documents")
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, length=4096).select(
+        "doc_id", F.floor(F.col("start") / 4096).cast("int").alias("piece"), "start", "length", F.crc32("ids").alias("ids_crc32")
+    )
+    return bestfit.pack_tightly(pieces, packing.packing_groups(docs, bestfit.GROUP_BYTES))
+
+
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every document written as binary token records, then read back: its place, length and checksum."""
     files = records.write_records(
