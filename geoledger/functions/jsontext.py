@@ -20,6 +20,55 @@ def strip_bom(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), "^\\ufeff", "")
 
 
+#: Pieces of strict JSON. Possessive loops keep Java from recursing over long strings.
+_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_NUMBER_OR_NAME = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null"
+#: Stand for a string, any other value, and an object. Valid JSON never holds them.
+_TEXT, _VALUE, _OBJECT = "\x01", "\x02", "\x03"
+_ANY = f"[{_TEXT}{_VALUE}{_OBJECT}]"
+_CLOSED_OBJECT = rf"\{{(?:{_TEXT}:{_ANY}(?:,{_TEXT}:{_ANY})*+)?+\}}"
+_CLOSED_ARRAY = rf"\[(?:{_ANY}(?:,{_ANY})*+)?+\]"
+
+
+def json_kind(c: Column | str) -> Column:
+    """``object`` or ``other`` when the text is exactly one JSON value, else NULL.
+
+    Spark's JSON functions accept more than RFC 8259 does (single quotes, content after the
+    value) and less (an object may repeat a name), so the text is judged by the grammar itself:
+    strings, numbers and names each become one mark, then white space goes, and arrays and objects
+    without inner ones become marks until one mark is left. A leading byte-order mark is ignored.
+    """
+    close = lambda t: F.regexp_replace(F.regexp_replace(t, _CLOSED_OBJECT, _OBJECT), _CLOSED_ARRAY, _VALUE)
+    opened = lambda t: F.sequence(F.lit(0), F.length(F.regexp_replace(t, r"[^\[{]++", "")))
+    last = lambda marks: F.aggregate(opened(marks), marks, lambda t, _: F.when(F.length(t) == 1, t).otherwise(close(t)))
+    text = strip_bom(c)
+    marks = F.regexp_replace(F.regexp_replace(text, _STRING, _TEXT), _NUMBER_OR_NAME, _VALUE)
+    marks = F.regexp_replace(marks, r"[ \t\r\n]++", "")
+    left = F.transform(F.array(marks), last)[0]  # as an argument the marks are made once
+    kind = F.when(left == _OBJECT, "object").when(left.isin(_TEXT, _VALUE), "other")
+    return F.when(~F.regexp_like(text, F.lit("[\x00-\x08\x0b\x0c\x0e-\x1f]")), kind)
+
+
+def is_json(text: Column | str, parsed: Column | str) -> Column:
+    """True when the text is exactly one JSON value; ``parsed`` is its :func:`parse_json`.
+
+    What Spark parses is JSON. What it refuses, such as very deep nesting, is judged by the grammar.
+    """
+    return _col(parsed).isNotNull() | json_kind(text).isNotNull()
+
+
+def json_number_text(text: Column | str, parsed: Column | str, name: str) -> Column:
+    """The digits of a top-level number as they stand in the text, such as ``1.50``; NULL where it is no number.
+
+    Where inner objects use the name too, the last of those with an equal value counts.
+    """
+    value = F.try_variant_get(_col(parsed), f"$.{name}", "variant")
+    found = F.regexp_extract_all(_col(text), F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    number = F.try_variant_get(value, "$", "double")
+    same = F.filter(found, lambda digits: digits.try_cast("double") == number)
+    return F.when(F.to_json(value).rlike("^-?[0-9]"), F.try_element_at(same, F.lit(-1)))
+
+
 def single_value(text: Column) -> Column:
     """True when nothing but whitespace follows the first JSON value of ``text``.
 
@@ -37,7 +86,8 @@ def single_value(text: Column) -> Column:
 def parse_json(c: Column | str) -> Column:
     """Strictly parse JSON text to a VARIANT; invalid or empty text gives NULL, JSON null a variant null.
 
-    Text with anything but whitespace after its first value is invalid.
+    Text with anything but whitespace after its first value is invalid. Objects that repeat a
+    name need ``session.accept_repeated_names``.
     """
     text = strip_bom(c)
     return F.when(single_value(text), F.try_parse_json(text))

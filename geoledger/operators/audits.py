@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from geoledger import settings
 from geoledger.functions.codes import normalize_code
-from geoledger.functions.jsontext import json_keys, ordered_fingerprint, parse_json
+from geoledger.functions.jsontext import is_json, json_keys, json_kind, json_number_text, ordered_fingerprint, parse_json, strip_bom
+from geoledger.session import accept_repeated_names
 
 PAGE_VIOLATION_SCHEMA = "extract_id string, page int, violation string"
 
@@ -47,22 +48,26 @@ def _violations(df: DataFrame, keys: list[str], checks: list[tuple[str, Column]]
 # ---------------------------------------------------------------------------
 
 def parsed_records(api_records: DataFrame) -> DataFrame:
-    """Project records with their strict parse (``doc``), key list and object test."""
+    """Project records with their strict parse (``doc``), key list, validity and object test."""
+    accept_repeated_names(api_records.sparkSession)
     return (
         api_records.select("extract_id", "page_file", "page", "position", "record_json")
         .withColumn("doc", parse_json("record_json"))
         .withColumn("keys", json_keys("record_json"))
-        .withColumn("is_object", F.col("doc").isNotNull() & F.col("keys").isNotNull())
+        .withColumn("is_valid", is_json("record_json", "doc"))
+        .withColumn("is_object", F.col("is_valid") & F.col("keys").isNotNull())
     )
 
 
 def parsed_features(flood_features: DataFrame) -> DataFrame:
-    """Flood features with strict parses of properties and geometry."""
+    """Flood features with strict parses of properties and geometry, and whether both are JSON."""
+    accept_repeated_names(flood_features.sparkSession)
     return (
         flood_features.select("extract_id", "page_file", "page", "position", "properties_json", "geometry_json")
         .withColumn("props", parse_json("properties_json"))
         .withColumn("prop_keys", json_keys("properties_json"))
         .withColumn("geom", parse_json("geometry_json"))
+        .withColumn("is_valid", is_json("properties_json", "props") & (F.col("geometry_json").isNull() | is_json("geometry_json", "geom")))
         .withColumn("props_is_object", F.col("props").isNotNull() & F.col("prop_keys").isNotNull())
         .withColumn("geom_is_object", F.col("geom").isNotNull() & json_keys("geometry_json").isNotNull())
     )
@@ -70,6 +75,7 @@ def parsed_features(flood_features: DataFrame) -> DataFrame:
 
 def parsed_layers(flood_layers: DataFrame) -> DataFrame:
     """Layer metadata with its object-id field and declared field names."""
+    accept_repeated_names(flood_layers.sparkSession)
     doc = parse_json("metadata_json")
     return (
         flood_layers.select("extract_id", "metadata_json", "fetched_at")
@@ -104,7 +110,7 @@ def project_record_path(records: DataFrame) -> DataFrame:
     """Project records (parsed) that do not parse strictly or are not JSON objects."""
     return records.select(
         F.lit("project").alias("source"), "extract_id", "page_file", "position",
-        F.when(F.col("doc").isNull(), F.lit("invalid_json"))
+        F.when(~F.coalesce("is_valid", F.lit(False)), F.lit("invalid_json"))
         .when(~F.col("is_object"), F.lit("not_an_object"))
         .alias("violation"),
     ).where(F.col("violation").isNotNull())
@@ -114,10 +120,7 @@ def flood_record_path(features: DataFrame) -> DataFrame:
     """Flood features (parsed) whose properties, or geometry when present, do not parse."""
     return features.select(
         F.lit("flood").alias("source"), "extract_id", "page_file", "position",
-        F.when(
-            F.col("props").isNull() | (F.col("geometry_json").isNotNull() & F.col("geom").isNull()),
-            F.lit("invalid_json"),
-        ).alias("violation"),
+        F.when(~F.coalesce("is_valid", F.lit(False)), F.lit("invalid_json")).alias("violation"),
     ).where(F.col("violation").isNotNull())
 
 
@@ -278,16 +281,17 @@ def audit_flood_pages(
 ) -> DataFrame:
     """Check each flood extract's pages: declared total, offsets, sequence, type and sizes.
 
-    The extract's total ``T`` and page size ``S`` are those of its lowest landed page;
-    pages that disagree with them are reported as 'total_changed'.
+    The extract's total ``T`` and page size ``S`` are those of its first landed page, the one of
+    the lowest number and then file name. Other pages that disagree with them are reported as
+    'total_changed'; a missing number agrees with a missing one only.
     """
     pages = flood_pages.select(
         "extract_id", "page_file", "requested_page", "result_offset", "requested_count", "doc_type", "total_count"
     )
     first = (
         pages.groupBy("extract_id")
-        .agg(F.min_by(F.struct("total_count", "requested_count"), F.col("requested_page")).alias("f"))
-        .select("extract_id", F.col("f.total_count").alias("t"), F.col("f.requested_count").alias("s"))
+        .agg(F.min_by(F.struct("page_file", "total_count", "requested_count"), F.struct("requested_page", "page_file")).alias("f"))
+        .select("extract_id", F.col("f.page_file").alias("first_file"), F.col("f.total_count").alias("t"), F.col("f.requested_count").alias("s"))
         .withColumn("p", F.ceil(F.try_divide(F.col("t"), F.col("s"))))
     )
     checked = (
@@ -299,7 +303,8 @@ def audit_flood_pages(
         checked,
         ["extract_id", F.col("requested_page").alias("page")],
         [
-            ("total_changed", _differs(F.col("total_count"), F.col("t")) | _differs(F.col("requested_count"), F.col("s"))),
+            ("total_changed", (F.col("page_file") != F.col("first_file")) & ~(
+                F.col("total_count").eqNullSafe(F.col("t")) & F.col("requested_count").eqNullSafe(F.col("s")))),
             ("offset", _differs(F.col("result_offset"), (F.col("requested_page") - 1).cast("long") * F.col("s"))),
             ("not_feature_collection", _differs(F.col("doc_type"), F.lit("FeatureCollection"))),
             ("empty_page", F.col("feature_count") == 0),
@@ -419,7 +424,10 @@ def repeated_project_pages(records: DataFrame) -> DataFrame:
     """Project pages that repeat an earlier page's ordered contract ids (``records`` parsed)."""
     return _repeated_pages(records.select(
         "extract_id", "page", "position",
-        F.when(F.col("is_object"), F.try_variant_get("doc", "$.contractId", "string")).alias("id"),
+        F.when(
+            F.col("is_object"),
+            F.coalesce(json_number_text("record_json", "doc", "contractId"), F.try_variant_get("doc", "$.contractId", "string")),
+        ).alias("id"),
     ))
 
 
@@ -491,8 +499,8 @@ def audit_boundary_files(boundary_features: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(*meta_cols)).alias("variants"),
         F.max(F.when(F.col("file_level").isNull() | (F.trim("file_level") == ""), 1).otherwise(0)).alias("no_level"),
         F.max(F.when(
-            F.col("file_code_version").isNull() | (F.trim("file_code_version") == "")
-            | F.col("file_boundary_version").isNull() | (F.trim("file_boundary_version") == ""), 1
+            F.col("file_code_version").isNull() | (F.col("file_code_version") == "")
+            | F.col("file_boundary_version").isNull() | (F.col("file_boundary_version") == ""), 1
         ).otherwise(0)).alias("no_version"),
         F.max(F.when(F.col("file_feature_count").isNull(), 1).otherwise(0)).alias("null_count"),
     )
@@ -516,6 +524,28 @@ def audit_boundary_files(boundary_features: DataFrame) -> DataFrame:
     return rows.unionByName(empty_marker)
 
 
+def audit_boundary_properties(sources: dict[str, DataFrame]) -> DataFrame:
+    """Boundary features whose properties text is not exactly one JSON object.
+
+    ``sources`` maps a source name to its features (file_name, position, properties_json). The
+    text is ``missing`` when it is NULL or holds nothing but white space, else ``invalid_json`` or
+    ``not_an_object``. Objects may repeat names.
+    """
+    kind = json_kind("properties_json")
+    violation = (
+        F.when(~F.coalesce(F.rlike(strip_bom("properties_json"), F.lit(r"[^ \t\r\n]")), F.lit(False)), "missing")
+        .when(kind.isNull(), "invalid_json")
+        .when(kind != "object", "not_an_object")
+    )
+    return reduce(DataFrame.unionByName, [
+        features.select(
+            F.lit(name).alias("source"), "file_name", F.col("position").cast("long").alias("position"),
+            violation.alias("violation"), "properties_json",
+        ).where(F.col("violation").isNotNull())
+        for name, features in sources.items()
+    ])
+
+
 def audit_population_release(
     population_stats: DataFrame, min_rows: int = settings.DEFAULT_POPULATION_MIN_ROWS
 ) -> DataFrame:

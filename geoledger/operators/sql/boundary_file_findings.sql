@@ -4,8 +4,8 @@ WITH per_file AS (
   SELECT file_name, count(*) AS parsed, max(file_feature_count) AS declared,
          count(DISTINCT (file_level, file_code_version, file_boundary_version, file_feature_count)) AS variants,
          bool_or(file_level IS NULL OR trim(file_level) = '') AS no_level,
-         bool_or(file_code_version IS NULL OR trim(file_code_version) = ''
-                 OR file_boundary_version IS NULL OR trim(file_boundary_version) = '') AS no_version,
+         bool_or(file_code_version IS NULL OR file_code_version = ''
+                 OR file_boundary_version IS NULL OR file_boundary_version = '') AS no_version,
          bool_or(file_feature_count IS NULL) AS null_count
   FROM boundary_features GROUP BY file_name),
 findings AS (

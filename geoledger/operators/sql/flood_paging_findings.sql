@@ -1,18 +1,17 @@
 -- Flood pages breaking the layer's paging contract; the lowest landed page gives total and size.
 WITH first AS (
-  SELECT extract_id, arg_min(total_count, requested_page) AS t, arg_min(requested_count, requested_page) AS s
-  FROM flood_pages GROUP BY extract_id),
+  SELECT extract_id, page_file AS first_file, total_count AS t, requested_count AS s FROM flood_pages
+  QUALIFY row_number() OVER (PARTITION BY extract_id ORDER BY requested_page, page_file) = 1),
 counts AS (
   SELECT extract_id, page_file, count(*) AS n FROM flood_features GROUP BY extract_id, page_file),
 checked AS (
-  SELECT p.*, f.t, f.s, CASE WHEN f.s IS NULL OR f.s = 0 THEN NULL ELSE ceil(f.t / f.s) END AS pn,
+  SELECT p.*, f.first_file, f.t, f.s, CASE WHEN f.s IS NULL OR f.s = 0 THEN NULL ELSE ceil(f.t / f.s) END AS pn,
          coalesce(c.n, 0) AS n
   FROM flood_pages p LEFT JOIN first f ON p.extract_id = f.extract_id
   LEFT JOIN counts c ON p.extract_id = c.extract_id AND p.page_file = c.page_file),
 findings AS (
   SELECT extract_id, requested_page AS page, 'total_changed' AS violation FROM checked
-    WHERE total_count IS NULL OR t IS NULL OR total_count <> t OR requested_count IS NULL OR s IS NULL
-          OR requested_count <> s
+    WHERE page_file <> first_file AND (total_count IS DISTINCT FROM t OR requested_count IS DISTINCT FROM s)
   UNION ALL SELECT extract_id, requested_page, 'offset' FROM checked
     WHERE result_offset IS NULL OR s IS NULL OR result_offset <> (requested_page - 1) * s
   UNION ALL SELECT extract_id, requested_page, 'not_feature_collection' FROM checked

@@ -25,7 +25,7 @@ from geoledger.plans.pipeline import (
     outcomes_frame,
 )
 from geoledger.session import RunContext, local_rows, new_work_dir
-from geoledger.sources.landed import read_landing
+from geoledger.sources.landed import read_landed_table, read_landing
 from geoledger.sources.snapshots import append_history, publish_snapshot
 
 
@@ -53,6 +53,14 @@ def audit_record_path(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def audit_boundary_properties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Boundary features, landed or sent in as drafts, whose properties text is not one JSON object."""
+    return audits.audit_boundary_properties({
+        "landed": read_landed_table(spark, source_dir, "boundary_features"),
+        "draft": read_landed_table(spark, source_dir, "boundary_drafts"),
+    })
+
+
 def audit_project_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Project records lacking a required key, or with a malformed location."""
     landing = read_landing(spark, source_dir)

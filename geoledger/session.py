@@ -59,6 +59,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let JSON objects repeat a name, as the format allows; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def spread(df):
     """Round-robin a scan that yields fewer partitions than the cluster has cores.
 
