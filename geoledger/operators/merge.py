@@ -68,6 +68,29 @@ def collapse_flood_contracts(bronze_flood: DataFrame, with_conflict_flag: bool =
     return collapsed.select(*out)
 
 
+def trace_sources(bronze_projects: DataFrame, bronze_flood: DataFrame) -> DataFrame:
+    """Every landed record behind a merged contract, with its digest and whether it gave the contract's values.
+
+    Project records always do. Of a contract's flood features the one does whose attributes
+    :func:`collapse_flood_contracts` takes. An aggregate carries that feature's place in the landed
+    files, and features find it by their own place, so a contract of many features is never in one task.
+    """
+    at = ("extract_id", "source_file", "source_position")
+    digest = F.sha2("source_record_json", 256).alias("record_sha256")
+    projects = keep_keyed(bronze_projects).select(
+        "contract_id", F.lit("project").alias("source"), *at, F.lit(None).cast("long").alias("object_id"),
+        F.lit(True).alias("gave_values"), digest,
+    )
+    flood = keep_keyed(bronze_flood)
+    winners = flood.groupBy("contract_id").agg(F.min_by(F.struct(*at), _first_feature_order()).alias("first"))
+    winners = winners.select("first.*", F.lit(True).alias("is_first"))
+    features = flood.select("contract_id", *at, "object_id", digest).join(winners, list(at), "left")
+    return projects.unionByName(features.select(
+        "contract_id", F.lit("flood").alias("source"), *at, "object_id",
+        F.coalesce("is_first", F.lit(False)).alias("gave_values"), "record_sha256",
+    ))
+
+
 def flood_value_conflicts(bronze_flood: DataFrame) -> DataFrame:
     """Distinct non-NULL ABC and contract-cost values per contract, and the conflict flag."""
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geoledger import settings
 from geoledger.functions.codes import strip_spaces
-from geoledger.operators import audits, bronze, conform, headers, merge, quality, reports, spatial
+from geoledger.operators import audits, bronze, changes, conform, headers, merge, quality, reports, spatial
 from geoledger.operators.quality import Gate
 from geoledger.plans.pipeline import (
     MissingInput,
@@ -27,6 +27,7 @@ from geoledger.plans.pipeline import (
 from geoledger.session import RunContext, local_rows, new_work_dir
 from geoledger.sources.landed import read_landed_table, read_landing
 from geoledger.sources.snapshots import append_history, publish_snapshot
+from geoledger.streaming import ArrivalStream
 
 
 def pipeline_for(spark: SparkSession, source_dir: str, label: str = "run", **options) -> Pipeline:
@@ -317,6 +318,17 @@ def merge_project_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return merged
 
 
+def split_contract_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts that the merge kept apart although their ids differ only in case or white space."""
+    return reports.split_contract_ids(merge_project_sources(spark, source_dir))
+
+
+def trace_project_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed records behind every merged contract, with a digest of each."""
+    _, projects, flood = _bronze_sources(spark, source_dir, "trace")
+    return merge.trace_sources(projects, flood)
+
+
 def flood_only_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flood contracts without a project record of the same id."""
     _, projects, flood = _bronze_sources(spark, source_dir, "flood-only")
@@ -467,6 +479,36 @@ def place_budget_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.place_budget_rollup(build_silver_projects(spark, source_dir))
 
 
+def regional_allocation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts, budgets and budget per resident of every region and province, those without projects included."""
+    pipeline = pipeline_for(spark, source_dir, "regions")
+    return reports.regional_allocation(_published(pipeline, "projects"), pipeline.read_or_empty("places"))
+
+
+def contractor_workload_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts, budgets, places and the peak of contracts under way, per contractor."""
+    return reports.contractor_workload(build_silver_projects(spark, source_dir))
+
+
+def project_changes_between_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts that the newest accepted extract of each API source added, removed or changed."""
+    later = pipeline_for(spark, source_dir, "later-run")
+    after = _published(later, "projects")
+    landing = later.landing.without_extracts(later.newest_extract("project"), later.newest_extract("flood"))
+    earlier = Pipeline(spark, landing, new_work_dir(spark, "earlier-run"))
+    return changes.snapshot_changes(
+        _published(earlier, "projects"), after, "contract_id",
+        ignored=("dpwh_source_run_id", "flood_source_run_id", "silver_run_id", "silver_load_ts"),
+    )
+
+
+def stream_late_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pages of the landing log that arrived after their extract was judged, read as a stream."""
+    stream = ArrivalStream(spark, f"{source_dir.rstrip('/')}/page_arrivals.parquet", new_work_dir(spark, "arrivals"))
+    stream.run_available()
+    return stream.late_pages()
+
+
 def match_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Projects per source and match status with review-flag counts."""
     return reports.match_status_summary(build_silver_projects(spark, source_dir))

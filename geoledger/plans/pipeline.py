@@ -132,6 +132,17 @@ class Pipeline:
     def rejected_extracts(self) -> DataFrame:
         return bronze.rejected_extracts_report(self.project_audit.findings(), self.flood_audit.findings())
 
+    def newest_extract(self, source: str) -> str | None:
+        """The accepted extract of ``project`` or ``flood`` whose last page was fetched latest; ties go to the greater id.
+
+        Reads the record of rejected extracts, so the source's bronze stage has to have run.
+        """
+        pages = self.landing.api_pages if source == "project" else self.landing.flood_pages
+        rejected = self.spark.read.parquet(self.table_path(f"rejected_{source}_extracts")).select("extract_id")
+        last = pages.groupBy("extract_id").agg(F.max("fetched_at").alias("fetched_at")).join(rejected, "extract_id", "left_anti")
+        newest = last.orderBy(F.desc("fetched_at"), F.desc("extract_id")).first()
+        return newest.extract_id if newest else None
+
     # -------------------------------------------------------------- candidates
     def _judge(self, source: str, findings: DataFrame, totals: DataFrame) -> tuple[DataFrame, int]:
         """Reject extracts with findings; returns their ids and the records expected from the rest.
@@ -248,10 +259,13 @@ class Pipeline:
         before = quality.evaluate_gate(projects, Gate(None, "contract_id", invalid_key))
         if not before.passed:
             raise StageStopped("build_silver_projects", f"project contract ids before the merge: {before.describe()}")
-        merged, kept, collapsed = self.merged_projects(projects, self.read("bronze_flood"))
-        recon = merge.reconcile_merge(kept, merge.flood_only_contracts(collapsed, kept), merged).first()
+        flood = self.read("bronze_flood")
+        merged, kept, _ = self.merged_projects(projects, flood)
+        # Ids alone tell how many rows to expect; the gate counts the merged rows as they are written.
+        flood_ids = merge.keep_keyed(flood).select("contract_id").distinct()
+        expected = kept.count() + merge.flood_only_contracts(flood_ids, kept).count()
         candidate = self.silver_projects(merged, self.read("boundaries"), self.read("places"))
-        return candidate, Gate(recon["expected_rows"], "contract_id", invalid_key)
+        return candidate, Gate(expected, "contract_id", invalid_key)
 
     def quality_results(self) -> DataFrame:
         projects = self.read("projects")

@@ -6,9 +6,10 @@ columns it needs, so scans read only those columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LANDED_TABLES = (
     "api_pages", "api_records", "flood_layers", "flood_pages", "flood_features",
@@ -30,6 +31,12 @@ class Landing:
     boundary_features: DataFrame
     code_overrides: DataFrame
 
+    def without_extracts(self, project: str | None, flood: str | None) -> "Landing":
+        """The landing as it was before one extract of each API source; None leaves a source as it is."""
+        tables = {"project": ("api_pages", "api_records"), "flood": ("flood_layers", "flood_pages", "flood_features")}
+        left_out = {name: extract for source, extract in (("project", project), ("flood", flood)) for name in tables[source] if extract is not None}
+        return replace(self, **{name: getattr(self, name).where(F.col("extract_id") != extract) for name, extract in left_out.items()})
+
 
 def read_landed_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
