@@ -4,9 +4,8 @@ Rows are spread over lists around centres fitted on a sample, and a query visits
 lists: as many as some of the queries need for all of their true neighbours, which are found
 by comparing these queries with every row. In a list, vectors are scanned in blocks of columns
 after a random rotation, which makes the distance over the first columns an estimate of the
-whole one: a test of that estimate abandons candidates early. Where it abandons few, as among
-vectors without clusters, whole products are cheaper. What remains is ranked on the original
-vectors.
+whole one: a test of that estimate abandons candidates early. What remains is ranked on the
+original vectors.
 """
 
 from __future__ import annotations
@@ -31,8 +30,6 @@ LIST_ROWS = 4096
 MEASURED = 256
 #: Queries whose products with a list are held at a time.
 TOGETHER = 64
-#: Share of candidates up to which it pays to go on with single ones.
-FEW = 0.05
 
 
 @dataclass
@@ -75,51 +72,63 @@ def fit_lists(vectors: DataFrame, size: int, rows: int, sample: int = 20_000, ro
     return index
 
 
-def candidates(rows: np.ndarray, others: np.ndarray, queries: np.ndarray, rotation: np.ndarray, k: int) -> Iterator[np.ndarray]:
-    """For each query, positions of rows that include the ``k`` with the largest inner products.
+def close(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """For each query, how far products of equal vectors may differ by rounding."""
+    return 1e-12 * np.sqrt((queries**2).sum(axis=1) * (rows**2).sum(axis=1).max(initial=0))
+
 
-    ``others`` tells for each query which rows may be found.
+def compared(rows: np.ndarray, others: np.ndarray, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """For each query, positions of the ``k`` rows with the largest inner products, by whole products with all rows.
+
+    ``others`` tells for each query which rows may be found. Rows that tie with the last are included.
     """
-    rotated, turned = (rows @ rotation).astype(np.float32), (queries @ rotation).astype(np.float32)
-    squares, size = (rows**2).sum(axis=1), rows.shape[1]
-    lengths = (queries**2).sum(axis=1)
-    close = 1e-12 * np.sqrt(lengths * squares.max(initial=0))  # products of equal vectors may differ by rounding
-    first = min(len(rows), max(4 * k, 512))
-    found = np.where(others[:, :first], queries @ rows[:first].T, -np.inf)
-    alive = None
-    if first < len(rows) and size > COLUMNS:
-        bound = np.partition(found, -k, axis=1)[:, -k] - close
-        limit = np.maximum(squares + (lengths - 2 * bound)[:, None], 0)  # the squared distance at that product
-        part, turn = rotated[:, :COLUMNS], turned[:, :COLUMNS]
-        partial = (part**2).sum(axis=1) + (turn**2).sum(axis=1)[:, None] - 2 * turn @ part.T
-        kept = (partial <= limit * (1 + CERTAINTY / COLUMNS**0.5) ** 2 * COLUMNS / size + 1e-5 * limit + 1e-6) & others
-        if kept.mean() <= FEW:
-            asks, alive = np.nonzero(kept)
-            partial, limit = partial[asks, alive], limit[asks, alive]
-            for start in range(COLUMNS, size, COLUMNS):
-                end = min(start + COLUMNS, size)
-                partial = partial + ((rotated[alive, start:end] - turned[asks, start:end]) ** 2).sum(axis=1)
-                slack = (1 + CERTAINTY / end**0.5) ** 2 if end < size else 1
-                kept = partial <= limit * (slack * end / size + 1e-5) + 1e-6
-                asks, alive, partial, limit = asks[kept], alive[kept], partial[kept], limit[kept]
-    if alive is not None:
-        yield from np.split(alive, np.searchsorted(asks, np.arange(1, len(queries))))
-        return
-    if first < len(rows):
-        found = np.where(others, queries @ rows.T, -np.inf)
-    for scores, allowed, slack in zip(found, others, close):
+    found = np.where(others, queries @ rows.T, -np.inf)
+    for scores, allowed, slack in zip(found, others, close(rows, queries)):
         least = np.partition(scores, -k)[-k] - slack if len(scores) > k else -np.inf
         yield np.flatnonzero((scores >= least) & allowed)
 
 
-def best_rows(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, rotation: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def candidates(rows: np.ndarray, others: np.ndarray, queries: np.ndarray, rotation: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """As ``compared``, by the column scan, which may miss a few rows.
+
+    The products with some rows give a first bound. Then the distances grow by one block of rotated
+    columns at a time for all queries and rows left. A row leaves a query's candidates once its
+    distance so far speaks against the bound, and the scan once no query keeps it.
+    """
+    size, first = rows.shape[1], min(len(rows), max(4 * k, 512))
+    if first == len(rows):
+        yield from compared(rows, others, queries, k)
+        return
+    known = np.where(others[:, :first], queries @ rows[:first].T, -np.inf)
+    bound = np.partition(known, -k, axis=1)[:, -k] - close(rows, queries)
+    squares, lengths = (rows**2).sum(axis=1), (queries**2).sum(axis=1)
+    limit = np.maximum(squares + (lengths - 2 * bound)[:, None], 0).astype(np.float32)  # the squared distance at that product
+    rounding = (1e-5 * (squares.max() + lengths)).astype(np.float32)[:, None]
+    left, turned = (rows @ rotation).astype(np.float32), (queries @ rotation).astype(np.float32)
+    at, kept, partial = np.arange(len(rows)), others, np.zeros(others.shape, np.float32)
+    for start in range(0, size, COLUMNS):
+        end = min(start + COLUMNS, size)
+        part, turn = left[:, start:end], turned[:, start:end]
+        partial = partial + (part**2).sum(axis=1) + (turn**2).sum(axis=1)[:, None] - 2 * turn @ part.T
+        slack = (1 + CERTAINTY / end**0.5) ** 2 if end < size else 1
+        kept = kept & (partial <= limit * np.float32(slack * end / size) + rounding)
+        wanted = kept.any(axis=0)
+        at, left, kept, partial, limit = at[wanted], left[wanted], kept[:, wanted], partial[:, wanted], limit[:, wanted]
+    yield from (at[mine] for mine in kept)
+
+
+def best_rows(
+    rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, rotation: np.ndarray | None, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each query, positions and inner products of its ``k`` best rows, smaller ids first among equals.
 
-    Rows with the query's own id are left out.
+    Rows with the query's own id are left out. With a ``rotation`` candidates come from the column scan.
     """
     for start in range(0, len(queries), TOGETHER):
         block, own = queries[start : start + TOGETHER], query_ids[start : start + TOGETHER]
-        for query, at in zip(block, candidates(rows, own[:, None] != ids, block, rotation, k)):
+        others = own[:, None] != ids
+        found = compared(rows, others, block, k) if rotation is None else candidates(rows, others, block, rotation, k)
+        for query, at in zip(block, found):
             scores = (rows[at] * query).sum(axis=1)
             order = np.lexsort((ids[at], -scores))[:k]
             yield at[order], scores[order]
@@ -135,7 +144,7 @@ def lists_needed(listed: DataFrame, index: ListIndex, k: int) -> int:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, lists, ids = matrix(batch["vector"], size), np.asarray(batch["list"]), np.asarray(batch["vec_id"].fill_null(-1))
-            for number, (at, scores) in enumerate(best_rows(rows, ids, queries, query_ids, index.rotation, k)):
+            for number, (at, scores) in enumerate(best_rows(rows, ids, queries, query_ids, None, k)):
                 columns = [np.full(len(at), number), ids[at], scores, place[number, lists[at]] + 1]
                 yield pa.record_batch([pa.array(c) for c in columns], ["number", "vec_id", "score", "needed"])
 

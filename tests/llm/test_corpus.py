@@ -225,3 +225,15 @@ def test_vector_search_of_odd_rows(spark):
         (20, 1, 2, 0.0), (20, 2, 0, -1.0), (20, 3, 1, -1.0), (20, 4, 1, -1.0),
     ]
     assert vectors.nearest(table.limit(0), table["vec_id"] % 20 == 0).count() == 0
+
+
+def test_vector_scan_decides_among_unclustered_vectors():
+    """In all directions the first columns tell little; the scan still ends with few rows and nearly all neighbours."""
+    known = np.random.default_rng(6).normal(size=(50_000, 64))
+    known /= np.linalg.norm(known, axis=1)[:, None]
+    ids, rotation, hits = np.arange(50_000), np.linalg.qr(np.random.default_rng(7).normal(size=(64, 64)))[0], 0
+    kept = list(vectors.candidates(known, ids[:50, None] != ids, known[:50], rotation, 20))
+    assert sum(map(len, kept)) < 0.1 * 50 * 50_000
+    for i, (at, _) in enumerate(vectors.best_rows(known, ids, known[:50], ids[:50], rotation, 20)):
+        hits += len(set(at.tolist()) & set(np.argsort(-(known @ known[i]), kind="stable")[1:21].tolist()))
+    assert hits >= 0.9 * 50 * 20
