@@ -198,24 +198,36 @@ def audit_flood_required_fields(
 PAGE_CHUNK = 10_000
 
 
-def _missing_pages(extract_pages: DataFrame, page_count: Column, sample_pages: int | None) -> DataFrame:
-    """'missing_page' rows for numbers 1..page_count with no landed page; a sample expects its first pages only.
+def missing_page_ranges(extract_pages: DataFrame, page_count: Column, sample_pages: int | None = None) -> DataFrame:
+    """extract_id, low and high of every run of page numbers from 1 to ``page_count`` that did not land.
 
-    ``extract_pages`` has one row per landed page: extract_id, requested_page. Numbers are
-    made in chunks, so no row grows with the declared total.
+    ``extract_pages`` has one row per landed page: extract_id, requested_page. A sample expects its
+    first pages only. The work depends on the pages that landed, whatever total was declared.
     """
     last = F.col("n_pages") if sample_pages is None else F.least(F.col("n_pages"), F.lit(sample_pages))
-    expected = (
-        extract_pages.groupBy("extract_id")
-        .agg(F.first(page_count, ignorenulls=True).alias("n_pages"))
-        .where(F.col("n_pages") >= 1)
-        .select("extract_id", last.cast("long").alias("last"))
-        .select("extract_id", "last", F.explode(F.sequence(F.lit(1).cast("long"), "last", F.lit(PAGE_CHUNK).cast("long"))).alias("low"))
-        .select("extract_id", F.explode(F.sequence("low", F.least("last", F.col("low") + PAGE_CHUNK - 1))).alias("page"))
-        .withColumn("page", F.col("page").cast("int"))
+    ends = (
+        extract_pages.groupBy("extract_id").agg(F.first(page_count, ignorenulls=True).alias("n_pages"))
+        .where(F.col("n_pages") >= 1).select("extract_id", last.cast("long").alias("last"))
     )
-    landed = extract_pages.select("extract_id", F.col("requested_page").alias("page")).distinct()
-    return expected.join(landed, ["extract_id", "page"], "left_anti").withColumn("violation", F.lit("missing_page"))
+    landed = extract_pages.select("extract_id", F.col("requested_page").cast("long").alias("page")).distinct().join(ends, "extract_id")
+    marks = landed.where("page BETWEEN 1 AND last").select("extract_id", "page").unionAll(
+        ends.select("extract_id", F.explode(F.array(F.lit(0).cast("long"), F.col("last") + 1))))
+    following = F.lead("page").over(Window.partitionBy("extract_id").orderBy("page"))
+    return marks.withColumn("following", following).where("following > page + 1").select(
+        "extract_id", (F.col("page") + 1).alias("low"), (F.col("following") - 1).alias("high"))
+
+
+def _missing_pages(ranges: DataFrame, each_page: bool) -> DataFrame:
+    """'missing_page' rows: one for every number of the ranges, or only for the first of each.
+
+    Numbers are made in chunks, so no row grows with the declared total.
+    """
+    page = F.col("low")
+    if each_page:
+        starts = F.explode(F.sequence("low", "high", F.lit(PAGE_CHUNK).cast("long"))).alias("low")
+        ranges = ranges.select("extract_id", "high", starts)
+        page = F.explode(F.sequence("low", F.least("high", F.col("low") + PAGE_CHUNK - 1)))
+    return ranges.select("extract_id", page.alias("page")).select("extract_id", F.col("page").cast("int"), F.lit("missing_page").alias("violation"))
 
 
 def audit_project_pagination(
@@ -223,9 +235,12 @@ def audit_project_pagination(
     record_counts: DataFrame,
     max_pages: int = settings.DEFAULT_MAX_PAGES,
     sample_pages: int | None = None,
+    each_missing: bool = True,
 ) -> DataFrame:
     """Check each project extract's pages against the paging contract.
 
+    Without ``each_missing`` a run of missing pages gives one row, which is enough to judge an extract.
+
     Page 1's echoed pagination gives the extract's total ``T`` and page count ``P``.
     """
     pages = api_pages.select(
@@ -264,7 +279,7 @@ def audit_project_pagination(
         ],
     )
     landed = checked.select("extract_id", "requested_page", "p1")
-    missing = _missing_pages(landed, F.col("p1"), sample_pages)
+    missing = _missing_pages(missing_page_ranges(landed, F.col("p1"), sample_pages), each_missing)
     no_first = (
         pages.select("extract_id").distinct()
         .join(first, "extract_id", "left_anti")
@@ -278,9 +293,12 @@ def audit_flood_pages(
     feature_counts: DataFrame,
     max_pages: int = settings.DEFAULT_MAX_PAGES,
     sample_pages: int | None = None,
+    each_missing: bool = True,
 ) -> DataFrame:
     """Check each flood extract's pages: declared total, offsets, sequence, type and sizes.
 
+    Without ``each_missing`` a run of missing pages gives one row, which is enough to judge an extract.
+
     The extract's total ``T`` and page size ``S`` are those of its first landed page, the one of
     the lowest number and then file name. Other pages that disagree with them are reported as
     'total_changed'; a missing number agrees with a missing one only.
@@ -316,8 +334,8 @@ def audit_flood_pages(
     bad_total = first.where(F.col("t").isNull() | (F.col("t") <= 0)).select(
         "extract_id", F.lit(0).alias("page"), F.lit("bad_total").alias("violation")
     )
-    missing = _missing_pages(
-        checked.select("extract_id", "requested_page", "p"), F.col("p"), sample_pages)
+    ranges = missing_page_ranges(checked.select("extract_id", "requested_page", "p"), F.col("p"), sample_pages)
+    missing = _missing_pages(ranges, each_missing)
     return per_page.unionByName(bad_total).unionByName(missing).distinct()
 
 

@@ -86,7 +86,7 @@ class ProjectAudit:
             record_path=audits.project_record_path(parsed),
             required_fields=audits.audit_project_required_fields(parsed),
             pagination=audits.audit_project_pagination(
-                pages, counts, max_pages, sample_pages=sample_pages),
+                pages, counts, max_pages, sample_pages=sample_pages, each_missing=False),
             repeated_pages=audits.repeated_project_pages(parsed),
             totals=audits.project_source_totals(pages, counts),
             check_totals=sample_pages is None,
@@ -157,7 +157,7 @@ class FloodAudit:
             features=parsed,
             layer_metadata=audits.audit_layer_metadata(layers, pages),
             fingerprints=audits.layer_schema_fingerprint(layers),
-            flood_pages=audits.audit_flood_pages(pages, counts, max_pages, sample_pages=sample_pages),
+            flood_pages=audits.audit_flood_pages(pages, counts, max_pages, sample_pages=sample_pages, each_missing=False),
             record_path=audits.flood_record_path(parsed),
             required_fields=audits.audit_flood_required_fields(parsed),
             repeated_pages=audits.repeated_flood_pages(parsed),

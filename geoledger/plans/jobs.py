@@ -504,7 +504,7 @@ def project_changes_between_runs(spark: SparkSession, source_dir: str) -> DataFr
 
 def stream_late_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pages of the landing log that arrived after their extract was judged, read as a stream."""
-    stream = ArrivalStream(spark, f"{source_dir.rstrip('/')}/page_arrivals.parquet", new_work_dir(spark, "arrivals"))
+    stream = ArrivalStream(spark, f"{source_dir.rstrip('/')}/page_arrivals*.parquet", new_work_dir(spark, "arrivals"))
     stream.run_available()
     return stream.late_pages()
 

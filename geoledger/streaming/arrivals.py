@@ -56,7 +56,7 @@ def late_pages(arrivals: DataFrame, lateness: timedelta = timedelta(hours=6)) ->
 
 
 class ArrivalStream:
-    """Follows the landing log in ``log``, a folder of Parquet files or a single one; ``state_dir`` keeps the rows read and how far the stream has come."""
+    """Follows the landing log in ``log``, a folder of Parquet files or a pattern of paths; ``state_dir`` keeps the rows read and how far the stream has come."""
 
     def __init__(self, spark: SparkSession, log: str, state_dir: str, max_files_per_trigger: int = 1000):
         self.spark, self.log, self.state_dir = spark, log, state_dir.rstrip("/")
@@ -64,8 +64,7 @@ class ArrivalStream:
 
     def run_available(self) -> None:
         """Read what has landed since the last run, then stop."""
-        rows = self.spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", self.max_files_per_trigger)
-        rows = rows.option("basePath", self.log.rpartition("/")[0]).parquet(self.log)
+        rows = self.spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", self.max_files_per_trigger).parquet(self.log)
         query = (
             rows.writeStream.format("parquet").option("path", f"{self.state_dir}/arrivals")
             .option("checkpointLocation", f"{self.state_dir}/progress").trigger(availableNow=True).start()

@@ -1,6 +1,7 @@
 """Source audits over small landed rows, one violation kind at a time."""
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from geoledger.operators import audits, bronze
 
@@ -123,3 +124,20 @@ def test_rejected_extract_report_lists_kinds(spark):
     assert set(report) == {"bad"}
     assert report["bad"].violations == ["invalid_json", "page_count", "total_mismatch"]
     assert [r.extract_id for r in audit.accepted_records().select("extract_id").distinct().collect()] == ["good"]
+
+
+def test_missing_pages_as_ranges(spark):
+    rows = [("a", n, 2_000_000_000) for n in (2, 3, 3, 7)] + [("b", 1, 1), ("c", 5, 3), ("d", 1, None), ("e", 1, 0)]
+    pages = spark.createDataFrame(rows, "extract_id string, requested_page int, n long")
+    found = {tuple(row) for row in audits.missing_page_ranges(pages, F.col("n")).collect()}
+    assert found == {("a", 1, 1), ("a", 4, 6), ("a", 8, 2_000_000_000), ("c", 1, 3)}
+    assert {tuple(row) for row in audits.missing_page_ranges(pages, F.col("n"), 4).collect()} == {("a", 1, 1), ("a", 4, 4), ("c", 1, 3)}
+
+
+def test_an_absurd_total_is_judged_by_ranges(spark):
+    page = spark.createDataFrame(
+        [("x", "p", 1, 0, 5, "FeatureCollection", 10**10)],
+        "extract_id string, page_file string, requested_page int, result_offset long, requested_count int, doc_type string, total_count long")
+    counts = page.select("extract_id", "page_file", F.lit(5).alias("feature_count"))
+    found = audits.audit_flood_pages(page, counts, each_missing=False)
+    assert [tuple(row) for row in found.collect()] == [("x", 2, "missing_page")]
