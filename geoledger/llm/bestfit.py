@@ -27,25 +27,25 @@ GROUP_BYTES = 48_000_000
 def fullest(left: dict[int, int], ascending: list[int], room: int) -> list[int]:
     """The lengths left whose sum comes closest to ``room`` without exceeding it, longer ones preferred.
 
-    ``ascending`` has every length of ``left`` in that order. Bit n of ``sums`` tells whether
-    some combination has the sum n. Copies of a length enter as bundles of 1, 2, 4 and so on.
+    ``ascending`` has every length of ``left`` in that order. Bit n of ``rests`` tells whether
+    some combination leaves n of the room. Copies of a length enter as bundles of 1, 2, 4 and so on.
     """
-    sums, steps, within = 1, [], (1 << room + 1) - 1
+    rests, steps = 1 << room, []
     for at in range(bisect_right(ascending, room) - 1, -1, -1):
         length, bundle = ascending[at], 1
         copies = min(left[length], room // length)
         while copies:
             bundle = min(bundle, copies)
-            steps.append((length, bundle, sums))
-            sums |= sums << length * bundle & within
+            steps.append((length, bundle, rests))
+            rests |= rests >> length * bundle
             copies, bundle = copies - bundle, 2 * bundle
-        if sums >> room:
+        if rests & 1:
             break
-    total, chosen = sums.bit_length() - 1, []
+    rest, chosen = (rests & -rests).bit_length() - 1, []
     for length, bundle, before in reversed(steps):
-        if not before >> total & 1:  # the sum needs this bundle
+        if not before >> rest & 1:  # only with this bundle is so little left
             chosen += [length] * bundle
-            total -= length * bundle
+            rest += length * bundle
     return chosen
 
 
