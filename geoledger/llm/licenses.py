@@ -1,9 +1,9 @@
 """Finds licence notices in documents by how well known wordings compress them.
 
-The surroundings of telling words are candidates, with line breaks and comment marks as spaces,
-so a notice may be wrapped over lines. Where the words that identify a known notice lie close
-together, the text there is compared with it word by word, and compressed with it as a
-dictionary to tell how much of the text it explains.
+The surroundings of telling words are candidate blocks, with line breaks and comment marks as
+spaces, so a notice may be wrapped over lines. Where the words that identify a known notice lie close
+together, the text there is compressed with that notice as a dictionary. The notice that spares
+most and leaves least wins its place if only few of its words differ.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ class Notice:
 
 @dataclass(frozen=True)
 class Found:
-    """A notice in a text, with telling words from ``start`` to ``end`` and all from ``first`` to ``last``."""
+    """A notice in a text, with telling words from ``start`` to ``end`` and all from ``first`` to ``last``.
+
+    ``gain`` is how many bytes of that text it spares as a dictionary, less those that it leaves.
+    """
 
     start: int
     end: int
@@ -39,6 +42,7 @@ class Found:
     differing: int
     first: int
     last: int
+    gain: int
 
 
 NOTICES = [
@@ -106,10 +110,38 @@ def creative_commons_notices() -> Iterator[Notice]:
                     yield Notice(license_, text, text)
 
 
+#: Whole licences: their texts without title and copyright line, and the words that tell them apart.
+_BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+_BSD_3 = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED."""
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED
+"AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS."""
+NOTICES += [
+    Notice("MIT", _MIT, "granted free charge sublicense noninfringement"),
+    Notice("ISC", _ISC, "permission distribute fee granted disclaims"),
+    Notice("BSD-2-Clause", f"{_BSD_2} {_BSD_END}", "redistribution source binary permitted reproduce disclaimed"),
+    Notice("BSD-3-Clause", f"{_BSD_2} {_BSD_3} {_BSD_END}", "redistribution source binary permitted reproduce disclaimed endorse promote"),
+]
 NOTICES += [*gnu_notices(), *creative_commons_notices()]
 CUE = r"(?i)licen[cs]e|copyright|rights\W+reserved|public\W+domain|permission\W+(?:is|to)\b|redistribution|creative\W+commons|(?-i:GPL|CC[ -]BY|CC0)"
-#: Characters kept on both sides of a cue.
-CONTEXT = 400
+#: Characters kept on both sides of a cue; a longer notice has further cues that carry its block on.
+CONTEXT = 800
 #: What opens or closes a line of a comment.
 _MARKS = re.compile(r"(?im)^[ \t]*(?:(?:dnl|rem)\b|[#/*;%!|>\"'<-]+)|[*#/|]+[ \t\r]*$")
 _NAME = r"[(\t ]*[a-z0-9][a-z0-9.:+-]*[)\t ]*"
@@ -135,8 +167,9 @@ def candidate_blocks(text: str) -> Iterator[tuple[int, str]]:
         if cue.start() - CONTEXT > end:
             if end:
                 yield start, text[start:end]
-            start = cue.start() - CONTEXT
-        end = cue.end() + CONTEXT
+            start = max(0, cue.start() - CONTEXT)
+        tag = _TAG.match(text, max(0, cue.start() - len("SPDX-")))  # names as many licences as it likes
+        end = max(end, (tag or cue).end() + CONTEXT)
     if end:
         yield start, text[start:end]
 
@@ -170,7 +203,9 @@ class NoticeFinder:
         import zstandard
 
         self.zstd, self.notices, self.memo, self.known = zstandard, notices, memo, {}
-        self.plain = zstandard.ZstdCompressor(level=3)
+        # Notices are short, so matches of three bytes count, and frames carry nothing but data.
+        self.options = zstandard.ZstdCompressionParameters.from_level(19, min_match=3, write_content_size=0, write_dict_id=0)
+        self.plain = zstandard.ZstdCompressor(compression_params=self.options)
         self.words = [words_of(n.text) for n in notices]
         self.telling = [frozenset(words_of(n.telling)) for n in notices]
 
@@ -196,22 +231,28 @@ class NoticeFinder:
             if telling <= present:
                 for start, end in close_together(words, telling, len(notice) * 3 // 2):
                     differing, first, last = self.compare(number, words, start, end)
-                    if 2 * differing <= len(notice):
-                        found.append(Found(start, end, self.notices[number].license, telling, number, differing, first, last))
+                    spared, alone = self.spared(self.notices[number].text, self.wording(block, places, first, last))
+                    found.append(Found(start, end, self.notices[number].license, telling, number, differing, first, last, 2 * spared - alone))
+        found = [f for f in found if 2 * f.differing <= len(self.words[f.notice])]
         versioned = {re.sub(r"-[\d.]+$", "", f.license) for f in found if re.search(r"-[\d.]+$", f.license)}
         over: dict[int, set[frozenset[str]]] = {}
         for f in found:
             for at in range(f.start, f.end + 1):
                 over.setdefault(at, set()).add(f.telling)
         taken = set()
-        for f in sorted(found, key=lambda f: (f.differing, -len(self.words[f.notice]), f.start)):
+        for f in sorted(found, key=lambda f: (-f.gain, f.differing, f.start)):
             own = {(f.license, at) for at in range(f.start, f.end + 1)}
             if f.license in versioned or own & taken or any(f.telling < other for at in range(f.start, f.end + 1) for other in over[at]):
                 continue
             taken |= own
-            wording = " ".join(block[places[f.first][0] : places[f.last][1] + 1].split())
+            wording = self.wording(block, places, f.first, f.last)
             yield places[f.start][0], f.license, self.saved(self.notices[f.notice].text, wording), f.differing
 
+    @staticmethod
+    def wording(block: str, places: list[tuple[int, int]], first: int, last: int) -> str:
+        """The block's text from one word to another, with single spaces."""
+        return " ".join(block[places[first][0] : places[last][1] + 1].split())
+
     def compare(self, number: int, words: list[str], start: int, end: int) -> tuple[int, int, int]:
         """Fewest differing words of a notice around its telling ones, and the positions compared."""
         notice, telling = self.words[number], self.telling[number]
@@ -225,17 +266,23 @@ class NoticeFinder:
                 break
         return best
 
-    def saved(self, known: str, wording: str) -> float:
-        """Share of compressed bytes that a known text spares as a dictionary."""
+    def spared(self, known: str, wording: str) -> tuple[int, int]:
+        """Bytes that a known text spares as a dictionary, of how many that the wording takes without."""
 
-        def share() -> float:
+        def sizes() -> tuple[int, int]:
             primer = self.zstd.ZstdCompressionDict(known.encode(), dict_type=self.zstd.DICT_TYPE_RAWCONTENT)
             data = wording.encode("utf-8", "replace")
-            return 1 - len(self.zstd.ZstdCompressor(level=3, dict_data=primer).compress(data)) / len(self.plain.compress(data))
+            alone = len(self.plain.compress(data))
+            return alone - len(self.zstd.ZstdCompressor(compression_params=self.options, dict_data=primer).compress(data)), alone
+
+        return self.kept((known, wording), sizes)
 
-        return self.kept((known, wording), share)
+    def saved(self, known: str, wording: str) -> float:
+        """Share of compressed bytes that a known text spares as a dictionary."""
+        spared, alone = self.spared(known, wording)
+        return spared / alone
 
-    def kept(self, key: tuple, answer: Callable[[], float]) -> float:
+    def kept(self, key: tuple, answer: Callable[[], tuple]) -> tuple:
         if key not in self.known:
             if len(self.known) >= self.memo:
                 self.known = {}

@@ -165,6 +165,27 @@ def test_notices_wrapped_over_lines(spark):
     assert [found[i] for i in range(len(docs))] == list(docs.values())
 
 
+def test_compression_picks_the_notice():
+    """Of all notices, tried one by one, the winner spares most of a reworded text and leaves least."""
+    finder = licenses.NoticeFinder(licenses.NOTICES)
+    for license_ in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+        whole = max((n for n in licenses.NOTICES if n.license == license_), key=lambda n: len(n.text)).text
+        text = whole.replace("COPYRIGHT HOLDERS", "FOUNDERS").replace("AUTHOR", "WRITER").replace("copies of the Software, and", "copies and")
+        gains = {}
+        for notice in licenses.NOTICES:
+            spared, alone = finder.spared(notice.text, text)
+            gains[notice.license] = max(gains.get(notice.license, -alone), 2 * spared - alone)
+        assert max(gains, key=gains.get) == license_
+        assert {name for _, name, *_ in finder.find("/* " + text.replace(", ", ",\n * ") + " */")} == {license_}
+
+
+def test_tag_of_many_licences_is_read_to_its_end(spark):
+    names = [f"Made-up-{n}.{n}" for n in range(60)]
+    docs = spark.createDataFrame([(1, "x " * 5000 + "\n// SPDX-License-Identifier: " + " OR ".join(names) + "\n" + "y " * 5000)], "doc_id long, text string")
+    assert {row.license for row in licenses.find_notices(docs).collect()} == set(names)
+    assert licenses.find_notices(docs.limit(0)).count() == 0
+
+
 def test_vector_search_recall(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(30, 32))
