@@ -33,7 +33,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in training sequences of 1,024 tokens: where each piece lies, and its checksum."""
     docs = table(spark, folder, "documents")
     pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(digests, packing.packing_groups(docs))
 
 
