@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoledger.llm.columns import unused_name
 from geoledger.llm.similarity import row_key
 
 WORDS = 5
@@ -96,5 +97,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> Dat
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that hold no item, with all their columns; see ``find_leaks``."""
-    leaks = find_leaks(docs, benchmark, share).select("row_key").distinct()
-    return docs.withColumn("row_key", row_key()).join(leaks, "row_key", "left_anti").select(*docs.columns)
+    key = unused_name(docs, "row_key")
+    leaks = find_leaks(docs, benchmark, share).select(F.col("row_key").alias(key)).distinct()
+    return docs.withColumn(key, row_key()).join(leaks, key, "left_anti").drop(key)

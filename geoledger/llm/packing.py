@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
+from geoledger.llm.columns import unused_name
 from geoledger.llm.tokens import text_encoder
 
 PIECES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()})
@@ -77,21 +78,24 @@ def pack(pieces: DataFrame, groups: int, capacity: int = 1024) -> DataFrame:
 
     Needs columns ``doc_id``, ``start`` and ``length`` (1 to ``capacity``) and keeps all
     others. ``groups`` is the number of randomised groups, each packed by one task: some
-    thousand pieces a group leave little padding and little to hold. Pieces without a doc_id
-    are packed as any other.
+    thousand pieces a group leave little padding and little to hold. Equal rows of different
+    partitions go to different groups, so many copies don't meet in one task. Pieces without a
+    doc_id are packed as any other.
     """
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    kept = pieces.select(*columns).withColumn("packing_group", F.pmod(F.xxhash64(*columns), F.lit(groups)))
-    schema = StructType([*kept.drop("packing_group").schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    group_name = unused_name(pieces, "packing_group")
+    group = F.pmod(F.xxhash64(*columns, F.spark_partition_id()), F.lit(groups))
+    kept = pieces.select(*columns).withColumn(group_name, group)
+    schema = StructType([*kept.drop(group_name).schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def place(table: pa.Table) -> pa.Table:
-        group = table["packing_group"][0].as_py()
-        table = table.drop_columns("packing_group").sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        group = table[group_name][0].as_py()
+        table = table.drop_columns(group_name).sort_by([("doc_id", "ascending"), ("start", "ascending")])
         bins, offsets = first_fit_decreasing(np.asarray(table["length"], np.int64), capacity)
         sequences = pa.array((group << SEQUENCE_BITS) + bins)
         return table.append_column("sequence_id", sequences).append_column("offset", pa.array(offsets))
 
-    return kept.groupBy("packing_group").applyInArrow(place, schema)
+    return kept.groupBy(group_name).applyInArrow(place, schema)
 
 
 def packing_groups(docs: DataFrame, group_bytes: int = 8_000_000) -> int:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoledger.llm.columns import unused_name
 from geoledger.llm.graphs import components
 from geoledger.operators.joins import broadcast_if_bounded
 
@@ -388,5 +389,6 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
     alone = F.when(F.col("n_shingles") == 0, F.col("row_key"))
-    kept = link_documents(docs).groupBy("group_id", alone).agg(first).select("first.row_key")
-    return docs.withColumn("row_key", row_key()).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    key = unused_name(docs, "row_key")
+    kept = link_documents(docs).groupBy("group_id", alone).agg(first).select(F.col("first.row_key").alias(key))
+    return docs.withColumn(key, row_key()).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

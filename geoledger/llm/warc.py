@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from geoledger.llm import storage
+from geoledger.operators.joins import broadcast_if_bounded
 
 CHUNK_BYTES = 256 * 1024
+#: Pages of one digest are dealt to so many parts, as blank pages may be a large share of all.
+DIGEST_PARTS = 16
 #: Payload bytes that a reader hands on at a time.
 BATCH_BYTES = 8 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -51,14 +54,20 @@ def payload_chunks(pages: DataFrame, smallest_revisit: int = 0, chunk_bytes: int
     Needs page_id, url and html; others are ignored. A null html is an empty payload of one
     empty chunk. Payloads of at least ``smallest_revisit`` bytes are stored once: copies name
     the response with the smallest page_id and have one chunk without data. Rows that share
-    that page_id too are all responses.
+    that page_id too are all responses. Copies are found by digests alone, before any payload
+    is read on to be stored.
     """
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload").cast("long")})
-    first = rows.where(F.col("size") >= smallest_revisit).groupBy("digest").agg(F.min("page_id").alias("first"))
-    copy = ~F.col("page_id").eqNullSafe(F.col("first")) & F.col("first").isNotNull()
-    known = rows.join(first, "digest", "left").withColumn("refers_to", F.when(copy, F.col("first")))
+    part = F.pmod(F.xxhash64("page_id"), F.lit(DIGEST_PARTS)).cast("int").alias("part")
+    digests = rows.where(F.col("size") >= smallest_revisit).select("page_id", "digest", part).checkpoint()
+    first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1")
+    first = first.select("digest", "refers_to", F.explode(F.sequence(F.lit(0), F.lit(DIGEST_PARTS - 1))).alias("part"))
+    copies = digests.join(first, ["digest", "part"]).where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
+    copies = copies.select(F.col("page_id").alias("copy_id"), F.col("digest").alias("copy_digest"), "refers_to").distinct().checkpoint()
+    same = F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest"))
+    known = rows.join(broadcast_if_bounded(copies, copies.count()), same, "left")
     stored = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))
     count = F.greatest(F.ceil(F.octet_length("stored") / chunk_bytes), F.lit(1))
     return (

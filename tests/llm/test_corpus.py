@@ -74,6 +74,14 @@ def test_one_of_each_group_stays(spark, corpus):
     assert alone <= set(rows) and len(rows) == len(alone) + len({g for g, s in zip(group, sets) if s})
 
 
+def test_columns_named_like_helpers_are_kept(spark):
+    rows = [(1, "one two three four five six", "a", "b"), (2, "one two three four five six", "c", "d"), (3, None, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Row_Key string, row_key_ string")
+    assert sorted(map(tuple, similarity.one_of_each(docs).collect())) == [rows[0], rows[2]]
+    items = spark.createDataFrame([(9, "two three four five six")], "item_id long, text string")
+    assert [tuple(row) for row in contamination.without_leaks(docs, items).collect()] == [rows[2]]
+
+
 def test_near_copies_of_nothing(spark):
     assert similarity.link_documents(frame(spark, [])).count() == 0
 

@@ -70,6 +70,23 @@ def test_archives_round_trip(spark, scratch):
     assert [part.payload_digest for part in parts[:1]] == [digest(large.encode()[: warc.CHUNK_BYTES])]
 
 
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_copies_are_found_however_many(spark, monkeypatch, most):
+    monkeypatch.setattr(warc, "broadcast_if_bounded", lambda copies, rows: copies.hint("broadcast") if rows <= most else copies.hint("merge"))
+    rows = [(i, "u", None if i % 3 else f"page {i % 5}") for i in range(200)] + [(None, "u", ""), (None, "u", "alone")]
+    first = {}
+    for page_id, _, html in rows:
+        first.setdefault(html or "", page_id)
+    wanted = [(page_id, None if first[html or ""] == page_id else first[html or ""]) for page_id, _, html in rows]
+    found = warc.payload_chunks(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert sorted(map(str, wanted)) == sorted(str((row.page_id, row.refers_to)) for row in found.collect())
+
+
+def test_archives_of_nothing(spark, scratch):
+    table = spark.createDataFrame([], "page_id long, url string, html string")
+    assert warc.read_archives(spark, warc.write_archives(warc.payload_chunks(table), scratch)).count() == 0
+
+
 def test_small_payloads_need_not_be_shared(spark, scratch):
     table = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab")], "page_id long, url string, html string")
     chunks = warc.read_archives(spark, warc.write_archives(warc.payload_chunks(table, smallest_revisit=3), scratch))

@@ -86,6 +86,14 @@ def test_packed_sequences_hold_every_id_once(docs):
         assert end <= 64
 
 
+def test_packing_keeps_columns_and_repeated_rows(spark):
+    pieces = spark.range(0, 400, 1, 8).selectExpr("1L as doc_id", "0L as start", "10L as length", "'kept' as packing_group")
+    rows = packing.pack(pieces, 4, 20).collect()
+    assert len(rows) == 400 and {row.packing_group for row in rows} == {"kept"}
+    assert len({(row.sequence_id, row.offset) for row in rows}) == 400
+    assert len({row.sequence_id >> packing.SEQUENCE_BITS for row in rows}) > 1
+
+
 def test_packing_empty_table(docs):
     assert packing.pack_documents(docs.limit(0), BYTES).count() == 0
 
