@@ -485,6 +485,27 @@ def regional_allocation_report(spark: SparkSession, source_dir: str) -> DataFram
     return reports.regional_allocation(_published(pipeline, "projects"), pipeline.read_or_empty("places"))
 
 
+def reconcile_population_counts(spark: SparkSession, source_dir: str, population_min_rows: int = 0) -> DataFrame:
+    """Released population per place against the place workbook and the sum of its parts.
+
+    A partial release is compared too. No rows when either table could not be published.
+    """
+    pipeline = pipeline_for(spark, source_dir, "population-check", population_min_rows=population_min_rows)
+    places, population = _published(pipeline, "places"), _published(pipeline, "bronze_population")
+    report = reports.reconcile_population(places, population)
+    return report if pipeline.has("places") and pipeline.has("bronze_population") else report.limit(0)
+
+
+def flood_contract_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every place in which a flood contract's features lie, with the place of its project row."""
+    pipeline = pipeline_for(spark, source_dir, "flood-places")
+    projects = _published(pipeline, "projects")
+    features = merge.keep_keyed(pipeline.read_or_empty("bronze_flood")).select("contract_id", "latitude", "longitude")
+    shapes = spatial.matchable_boundaries(pipeline.read_or_empty("boundaries"), pipeline.rules.matchable_levels)
+    located = spatial.assign_places_to_points(features, spatial.polygon_parts(shapes), pipeline.rules.grid_size)
+    return reports.flood_contract_places(located, projects, pipeline.read_or_empty("places"))
+
+
 def contractor_workload_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contracts, budgets, places and the peak of contracts under way, per contractor."""
     return reports.contractor_workload(build_silver_projects(spark, source_dir))

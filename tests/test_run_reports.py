@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoledger.operators import changes, merge, reports
+from geoledger.plans import jobs
 from geoledger.sources.landed import Landing
 
 
@@ -98,3 +99,48 @@ def test_landing_without_extracts(spark):
     landing = Landing(*[table] * 9).without_extracts("a", None)
     assert [row.extract_id for row in landing.api_records.collect()] == ["b"]
     assert landing.flood_pages.count() == landing.place_cells.count() == 2
+
+
+def test_population_against_parts(spark):
+    places = spark.createDataFrame([
+        ("0100000000", "Region", "reg", 100), ("0101300000", "Province", "prov", 60), ("0101301000", "City", "city", 40),
+        ("0101301001", "Village", "bgy", None), ("0200000000", "Empty", "reg", 7), ("0102901000", "No province", "mun", 9),
+    ], "psgc_code string, name string, geographic_level string, population_2024 long")
+    population = spark.createDataFrame(
+        [("0100000000", 99), ("0101300000", 61), ("0101301000", 41), ("0101301002", 5), ("0102901000", 8), ("0300000001", 1)],
+        "psgc_code string, population int")
+    assert rows(reports.reconcile_population(places, population)) == sorted([
+        ("0100000000", "Region", "reg", 99, 100, 2, 0, 69),
+        ("0101300000", "Province", "prov", 61, 60, 1, 0, 41),
+        ("0101301000", "City", "city", 41, 40, 2, 1, 5),
+        ("0101301001", "Village", "bgy", None, None, 0, 0, None),
+        ("0101301002", None, None, 5, None, 0, 0, None),
+        ("0102901000", "No province", "mun", 8, 9, 0, 0, None),
+        ("0200000000", "Empty", "reg", None, 7, 0, 0, None),
+        ("0300000001", None, None, 1, None, 0, 0, None),
+    ], key=str)
+    assert reports.reconcile_population(places.limit(0), population.limit(0)).count() == 0
+
+
+def test_places_of_flood_contracts(spark):
+    located = spark.createDataFrame(
+        [("A", "1"), ("A", "1"), ("A", None), ("A", None), ("A", "2"), ("a", "9"), ("B", None)], "contract_id string, psgc_code string")
+    projects = spark.createDataFrame([("A", "2"), ("B", None), ("C", "1")], "contract_id string, psgc_code string")
+    places = spark.createDataFrame([("1", "One"), ("2", "Two")], "psgc_code string, name string")
+    assert rows(reports.flood_contract_places(located, projects, places)) == sorted([
+        ("A", "1", "One", 2, "2"), ("A", "2", "Two", 1, "2"), ("A", None, None, 2, "2"), ("a", "9", None, 1, None), ("B", None, None, 1, None),
+    ], key=str)
+
+
+def test_reports_add_up_over_landed_tables(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    found = jobs.reconcile_population_counts(spark, folder).cache()
+    codes = {row.psgc_code: row for row in found.collect()}
+    known = {code for code, row in codes.items() if row.place_name is not None}
+    under = [r for c, r in codes.items() if any(p in known and p != c for p in (c[:n].ljust(10, "0") for n in (7, 5, 2)))]
+    assert codes and sum(r.parts_population or 0 for r in codes.values()) == sum(r.released_population or 0 for r in under)
+    assert sum(r.parts for r in codes.values()) == len(under)
+
+    places = jobs.flood_contract_places(spark, folder).groupBy("contract_id").agg(F.sum("flood_records").alias("n"))
+    wanted = jobs.collapse_flood_contracts(spark, folder).select("contract_id", F.col("flood_record_count").alias("n"))
+    assert rows(places) == rows(wanted) != []
