@@ -2,10 +2,11 @@
 
 Documents of equal sets are one node. Two sets can only be similar if they share one of
 their rarest shingles, so nodes that share such a shingle, and whose sketches do not rule the
-similarity out, form a cluster, and only clusters are searched. Within one, every set asks inverted lists of shingles for the sets that occur
-often enough (DivideSkip): short lists are merged and counted, and only sets with enough
-occurrences there are looked up in the long lists by binary search. Sets that are connected
-already are not looked up again, so a large group of copies costs one link for each.
+similarity out, form a cluster, and only clusters are searched. Within one, sets ask inverted
+lists of shingles for the sets that occur often enough (DivideSkip): short lists are merged and
+counted, and only sets with enough occurrences there are looked up in the long lists by binary
+search. Sets that are connected already are not looked up again, and most of a large group of
+copies is connected by comparing likely neighbours first, so it costs about one link for each.
 """
 
 from __future__ import annotations
@@ -27,12 +28,15 @@ BLOCK_BYTES = 1_000_000
 #: Shingles are counted by this many of their leading bits; the counts fit a few megabytes.
 CELL_BITS = 22
 COUNT_ROWS = 16
+CELLS_IN_ROW = (1 << CELL_BITS) // COUNT_ROWS
 #: Counts of a partition and of all end here; what is more frequent counts as equal.
 MOST_IN_PARTITION, MOST = 255, 65_535
 #: Shingles that one task searches; larger clusters are searched block against block.
 UNIT_SHINGLES = 2_000_000
 #: Up to so many sets that share a rare shingle are compared by their sketches; more form a cluster unseen.
 SMALL_GROUP = 32
+#: A cluster of more sets is first searched for likely neighbours, in at most so many turns.
+MANY_SETS, NEIGHBOUR_TURNS = 64, 16
 #: The cost of a look-up relative to a merged entry, which sets how many lists count as long.
 LOOKUP_COST = 0.0085
 
@@ -173,10 +177,16 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([*empty, pa.array(range(COUNT_ROWS), pa.int64()), pa.array(parts, pa.binary())], names)
 
 
-def _add_counts(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(part.as_py(), np.uint8).astype(np.int64) for part in table["counts"])
-    total = np.minimum(total, MOST).astype(np.uint16)
-    return pa.table({"cells": table["cells"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for all rows of the same cells, which are read one after the other."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for cells, part in zip(batch["cells"].to_pylist(), batch["counts"]):
+            data = part.as_py()
+            counts = np.frombuffer(data, np.uint8 if len(data) == CELLS_IN_ROW else np.uint16).astype(np.int64)
+            totals[cells] = np.minimum(totals.get(cells, 0) + counts, MOST)
+    rows = [total.astype(np.uint16).tobytes() for total in totals.values()]
+    yield pa.record_batch([pa.array(list(totals), pa.int64()), pa.array(rows, pa.binary())], ["cells", "counts"])
 
 
 def _rarest(cell_counts: np.ndarray):
@@ -267,10 +277,52 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(kept)
 
 
+def _likely_links(lists: np.ndarray, sizes: np.ndarray, places: np.ndarray, sides: np.ndarray | None) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """The groups of sets that links between likely neighbours connect, and those links.
+
+    Every turn sorts the sets by the smallest of their shingles in another random order, sets of
+    the same one at random, and compares each set with the next. A few turns join
+    most of a large group of near copies.
+    """
+    count, links = len(sizes), []
+    starts, numbers = np.cumsum(sizes) - sizes, np.arange(count, dtype=np.uint64)
+    names, group = np.arange(lists.max() + 1, dtype=np.uint64), np.arange(count)
+    parents = list(range(count))
+
+    def root(node: int) -> int:
+        while parents[node] != node:
+            parents[node] = node = parents[parents[node]]
+        return node
+
+    for turn in range(1, NEIGHBOUR_TURNS + 1):
+        salt = np.uint64(turn << 40)
+        order = np.lexsort((_mixed(numbers + salt), np.minimum.reduceat(_mixed(names + salt)[lists], starts)))
+        one, other = order[:-1], order[1:]
+        open_ = group[one] != group[other]
+        if sides is not None:
+            open_ &= sides[one] != sides[other]
+        one, other = one[open_], other[open_]
+        length = sizes[one]
+        own = np.repeat(starts[one] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        wanted = lists[own] * count + np.repeat(other, length)
+        held = places[np.minimum(np.searchsorted(places, wanted), len(places) - 1)] == wanted
+        overlap = np.bincount(np.repeat(np.arange(len(one)), length)[held], minlength=len(one))
+        similar = 100 * overlap >= 80 * (length + sizes[other] - overlap)
+        for a, b in zip(one[similar].tolist(), other[similar].tolist()):
+            if root(a) != root(b):
+                links.append((a, b))
+                parents[root(a)] = root(b)
+        group = np.array([root(node) for node in range(count)])
+        if len(links) == count - 1 or not similar.any():
+            break
+    return group, links
+
+
 def similar_pairs(sets: list[np.ndarray], sides: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all similar sets, without those that follow from others.
 
-    ``sides`` limits the search to pairs that differ in it.
+    ``sides`` limits the search to pairs that differ in it. Sets of the largest group that
+    likely neighbours form ask nothing: all others ask for them.
     """
     sizes = np.array([len(s) for s in sets])
     shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -278,17 +330,25 @@ def similar_pairs(sets: list[np.ndarray], sides: np.ndarray | None = None) -> li
     shingles, owners = shingles[order], owners[order]
     begins = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
     names, lengths = shingles[begins], np.diff(np.append(begins, len(shingles)))
-    places = np.repeat(np.arange(len(names)), lengths) * len(sets) + owners  # sorted, for look-ups in any list
+    list_of = np.repeat(np.arange(len(names)), lengths)
+    places = list_of * len(sets) + owners  # sorted, for look-ups in any list
     group, links = np.arange(len(sets)), []
-    for one in range(1, len(sets)):
+    if len(sets) > MANY_SETS:
+        by_set = np.empty_like(list_of)
+        by_set[order] = list_of
+        group, links = _likely_links(by_set, sizes, places, sides)
+    asked = group == np.argmax(np.bincount(group))
+    for one in np.flatnonzero(~asked).tolist():
+        if len(links) == len(sets) - 1:
+            break
         lists = np.searchsorted(names, sets[one])
         lists = lists[np.argsort(lengths[lists])]
         needed = -(-80 * len(lists) // 100)
         n_long = min(needed - 1, int(needed / (LOOKUP_COST * np.log2(lengths[lists[-1]] + 1) + 1)))
         short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
         merged = np.repeat(begins[short] - np.cumsum(lengths[short]) + lengths[short], lengths[short]) + np.arange(lengths[short].sum())
-        counts = np.bincount(owners[merged], minlength=len(sets))[:one]
-        open_ = np.flatnonzero((counts >= needed - n_long) & (group[:one] != group[one]))
+        counts = np.bincount(owners[merged], minlength=len(sets))
+        open_ = np.flatnonzero((counts >= needed - n_long) & (group != group[one]) & asked)
         for other in open_[np.argsort(-counts[open_], kind="stable")]:
             if group[other] == group[one] or sides is not None and sides[other] == sides[one]:
                 continue
@@ -298,6 +358,7 @@ def similar_pairs(sets: list[np.ndarray], sides: np.ndarray | None = None) -> li
             if 100 * overlap >= 80 * (sizes[one] + sizes[other] - overlap):
                 links.append((one, int(other)))
                 group[group == group[other]] = group[one]
+        asked[one] = True
     return links
 
 
@@ -343,7 +404,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, row_key long, n_shingles long, set_id long, sketch binary, cells long, counts binary"
     measured = texts.mapInArrow(_measure, schema).checkpoint()
     documents = measured.where("cells is null").drop("cells", "counts")
-    counted = measured.where("cells is not null").groupBy("cells").applyInArrow(_add_counts, "cells long, counts binary")
+    counted = measured.where("cells is not null").select("cells", "counts", F.spark_partition_id().alias("part"))
+    for keys in (["cells", "part"], ["cells"]):  # first within each task's share of the partitions, then all
+        counted = counted.repartition(*keys).select("cells", "counts").mapInArrow(_add_counts, "cells long, counts binary")
     cell_counts = np.concatenate([np.frombuffer(r.counts, np.uint16) for r in sorted(counted.collect())] or [np.zeros(1 << CELL_BITS, np.uint16)])
 
     postings = texts.select("text").mapInArrow(_rarest(cell_counts), "key long, a long, b long, size long")

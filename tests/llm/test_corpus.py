@@ -82,6 +82,35 @@ def test_columns_named_like_helpers_are_kept(spark):
     assert [tuple(row) for row in contamination.without_leaks(docs, items).collect()] == [rows[2]]
 
 
+@pytest.mark.parametrize("with_sides", [False, True])
+def test_large_clusters_equal_brute_force(with_sides):
+    rng = np.random.default_rng(8)
+    sets = []
+    for centre in range(3):  # groups whose sets change step by step, so that some are linked through others only
+        now = rng.choice(1000, 40, replace=False)
+        for _ in range(60):
+            now = np.append(rng.permutation(now)[:-2], rng.choice(np.setdiff1d(np.arange(1000), now), 2, replace=False))
+            sets.append(np.sort(now).astype(np.uint64))
+    sets += [sets[0][:9], sets[0][:10], np.append(sets[5][:35], np.uint64(5000))]
+    sides = rng.integers(0, 2, len(sets)) if with_sides else None
+
+    def groups(links):
+        group = list(range(len(sets)))
+        for a, b in links:
+            old, new = group[a], group[b]
+            group = [new if g == old else g for g in group]
+        return {frozenset(i for i, g in enumerate(group) if g == wanted) for wanted in group}
+
+    def similar(a, b):
+        overlap = len(np.intersect1d(sets[a], sets[b]))
+        return 100 * overlap >= 80 * (len(sets[a]) + len(sets[b]) - overlap)
+
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a) if sides is None or sides[a] != sides[b]]
+    links = similarity.similar_pairs(sets, sides)
+    assert all(similar(a, b) and (sides is None or sides[a] != sides[b]) for a, b in links)
+    assert groups(links) == groups(pair for pair in pairs if similar(*pair))
+
+
 def test_near_copies_of_nothing(spark):
     assert similarity.link_documents(frame(spark, [])).count() == 0
 
