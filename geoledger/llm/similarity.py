@@ -4,8 +4,8 @@ Documents of equal sets are one node. Two sets can only be similar if they share
 their rarest shingles, so nodes that share such a shingle, and whose sketches do not rule the
 similarity out, form a cluster, and only clusters are searched. Within one, sets ask inverted
 lists of shingles for the sets that occur often enough (DivideSkip): short lists are merged and
-counted, and only sets with enough occurrences there are looked up in the long lists by binary
-search. Sets that are connected already are not looked up again, and most of a large group of
+counted, and only sets with enough occurrences there are compared in the long lists, all at once by
+bit maps. Sets that are connected already are not looked up again, and most of a large group of
 copies is connected by comparing likely neighbours first, so it costs about one link for each.
 """
 
@@ -37,7 +37,7 @@ UNIT_SHINGLES = 2_000_000
 SMALL_GROUP = 32
 #: A cluster of more sets is first searched for likely neighbours, in at most so many turns.
 MANY_SETS, NEIGHBOUR_TURNS = 64, 16
-#: The cost of a look-up relative to a merged entry, which sets how many lists count as long.
+#: The cost of a comparison by bit maps relative to a merged entry, which sets how many lists count as long.
 LOOKUP_COST = 0.0085
 
 _BASE = 0x9E3779B97F4A7C15
@@ -318,6 +318,10 @@ def _likely_links(lists: np.ndarray, sizes: np.ndarray, places: np.ndarray, side
     return group, links
 
 
+def _bit(places: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (places % 64).astype(np.uint64)
+
+
 def similar_pairs(sets: list[np.ndarray], sides: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all similar sets, without those that follow from others.
 
@@ -338,25 +342,32 @@ def similar_pairs(sets: list[np.ndarray], sides: np.ndarray | None = None) -> li
         by_set[order] = list_of
         group, links = _likely_links(by_set, sizes, places, sides)
     asked = group == np.argmax(np.bincount(group))
+    frequent = lengths * 64 >= len(sets)
+    column = np.cumsum(frequent) - 1  # 64 frequent shingles share a word of the bit maps
+    bits = np.zeros((int(column[-1]) // 64 + 1, len(sets)), np.uint64)
+    entry = frequent[list_of]
+    np.bitwise_or.at(bits, (column[list_of[entry]] // 64, owners[entry]), _bit(column[list_of[entry]]))
     for one in np.flatnonzero(~asked).tolist():
         if len(links) == len(sets) - 1:
             break
         lists = np.searchsorted(names, sets[one])
         lists = lists[np.argsort(lengths[lists])]
         needed = -(-80 * len(lists) // 100)
-        n_long = min(needed - 1, int(needed / (LOOKUP_COST * np.log2(lengths[lists[-1]] + 1) + 1)))
+        n_long = min(needed - 1, int(frequent[lists].sum()), int(needed / (LOOKUP_COST * np.log2(lengths[lists[-1]] + 1) + 1)))
         short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
         merged = np.repeat(begins[short] - np.cumsum(lengths[short]) + lengths[short], lengths[short]) + np.arange(lengths[short].sum())
         counts = np.bincount(owners[merged], minlength=len(sets))
-        open_ = np.flatnonzero((counts >= needed - n_long) & (group != group[one]) & asked)
-        for other in open_[np.argsort(-counts[open_], kind="stable")]:
-            if group[other] == group[one] or sides is not None and sides[other] == sides[one]:
-                continue
-            wanted = long * len(sets) + other
-            at = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
-            overlap = counts[other] + np.sum(places[at] == wanted)
-            if 100 * overlap >= 80 * (sizes[one] + sizes[other] - overlap):
-                links.append((one, int(other)))
+        open_ = (counts >= needed - n_long) & (group != group[one]) & asked
+        if sides is not None:
+            open_ &= sides != sides[one]
+        open_ = np.flatnonzero(open_)
+        own = np.zeros(len(bits), np.uint64)
+        np.bitwise_or.at(own, column[long] // 64, _bit(column[long]))
+        words = np.flatnonzero(own)
+        overlap = counts[open_] + np.bitwise_count(bits[np.ix_(words, open_)] & own[words, None]).sum(axis=0, dtype=np.int64)
+        for other in open_[100 * overlap >= 80 * (sizes[one] + sizes[open_] - overlap)].tolist():
+            if group[other] != group[one]:
+                links.append((one, other))
                 group[group == group[other]] = group[one]
         asked[one] = True
     return links

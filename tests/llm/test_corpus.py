@@ -111,6 +111,16 @@ def test_large_clusters_equal_brute_force(with_sides):
     assert groups(links) == groups(pair for pair in pairs if similar(*pair))
 
 
+def test_sets_are_compared_with_all_others_at_once(monkeypatch):
+    rng = np.random.default_rng(3)
+    base = rng.choice(10_000, 200, replace=False)
+    changed = [np.where(rng.random(200) < 0.08, rng.integers(10_000, 10**6, 200), base) for _ in range(200)]  # most pairs just miss the limit
+    calls, search = [], np.searchsorted
+    monkeypatch.setattr(similarity.np, "searchsorted", lambda *args, **options: calls.append(1) or search(*args, **options))
+    similarity.similar_pairs([np.unique(one).astype(np.uint64) for one in changed])
+    assert len(calls) <= len(changed) + similarity.NEIGHBOUR_TURNS
+
+
 def test_near_copies_of_nothing(spark):
     assert similarity.link_documents(frame(spark, [])).count() == 0
 
