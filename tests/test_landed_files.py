@@ -85,6 +85,26 @@ def test_scan_names_unreadable_files(spark, scratch):
         scan.checked_records()
 
 
+def test_page_files_are_read_once_and_keep_their_text(spark, scratch):
+    record = '{"a": 1.50,  "b": [1, 2 ], "note": "' + "x" * 200 + '"}'
+    text = '{"data": {"data": [' + ",\n".join([record] * 2000) + "]}}"
+    write(scratch, {"x/1.json": text, "x/2.json": text})
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics
+    bytes_read = lambda: sum(one.getBytesRead() for one in statistics() if one.getScheme() == "file")
+    records, before = files.scan_json_pages(spark, scratch).records, bytes_read()
+    assert {row.record_json for row in records.select("record_json").distinct().collect()} == {record}
+    assert bytes_read() - before < 3 * 2 * len(text)
+
+
+def test_page_in_another_encoding_is_unreadable(spark, scratch):
+    write(scratch, {"x/1.json": '{"data": {"data": [{"a": 1}]}}'})
+    with open(f"{scratch}/x/2.json", "wb") as out:
+        out.write('{"data": {"data": [{"a": 1}]}}'.encode("utf-16"))
+    scan = files.scan_json_pages(spark, scratch)
+    assert [row.source_file for row in scan.records.collect()] == ["1.json"]
+    assert [(row.source_file, row.problem) for row in scan.unreadable.collect()] == [("2.json", "invalid_json")]
+
+
 JSON_TEXTS = [
     "{}", ' {"a": 1}\n', "﻿{}", "﻿﻿{}", '{"a": 1, "a": 2}', '{"a": {"b": [1, {"c": null}]}}', "[]", "[1, [2]]", "0", "-0.5e+3",
     "01", "1.", "+1", "-", ".5", "1e", '"x"', '"\\u00e9\\n"', '"\\x"', '"\t"', '"\x01"', "true", "tr ue", "nul", "NaN", "Infinity",
