@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geoledger.operators import changes, merge, reports
 from geoledger.plans import jobs
+from geoledger.plans.pipeline import Pipeline
 from geoledger.sources.landed import Landing
 
 
@@ -101,6 +102,16 @@ def test_landing_without_extracts(spark):
     assert landing.flood_pages.count() == landing.place_cells.count() == 2
 
 
+def test_run_without_extracts_takes_over_tables(spark, scratch):
+    table = spark.createDataFrame([("a",), ("b",)], "extract_id string")
+    later = Pipeline(spark, Landing(*[table] * 9), f"{scratch}/later", known={"bronze_projects": table, "bronze_flood": table})
+    earlier = later.without_extracts("a", None, f"{scratch}/earlier")
+    earlier.ensure("bronze_projects", "bronze_flood")  # these landed tables could not be ingested again
+    assert [row.extract_id for row in earlier.read("bronze_projects").collect()] == ["b"]
+    assert earlier.read("bronze_flood").count() == 2 and earlier.landing.api_pages.count() == 1
+    assert not earlier.has("projects")
+
+
 def test_population_against_parts(spark):
     places = spark.createDataFrame([
         ("0100000000", "Region", "reg", 100), ("0101300000", "Province", "prov", 60), ("0101301000", "City", "city", 40),
