@@ -96,6 +96,17 @@ def test_page_files_are_read_once_and_keep_their_text(spark, scratch):
     assert bytes_read() - before < 3 * 2 * len(text)
 
 
+def optimized(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("scan", [files.scan_json_pages])
+def test_names_are_taken_once_per_page_file(spark, scratch, scan):
+    records = scan(spark, scratch).records
+    above, explode, below = optimized(records).partition("Generate ")
+    assert explode and "regexp_extract" in below and "regexp_extract" not in above
+
+
 def test_page_in_another_encoding_is_unreadable(spark, scratch):
     write(scratch, {"x/1.json": '{"data": {"data": [{"a": 1}]}}'})
     with open(f"{scratch}/x/2.json", "wb") as out:
@@ -109,7 +120,8 @@ JSON_TEXTS = [
     "{}", ' {"a": 1}\n', "﻿{}", "﻿﻿{}", '{"a": 1, "a": 2}', '{"a": {"b": [1, {"c": null}]}}', "[]", "[1, [2]]", "0", "-0.5e+3",
     "01", "1.", "+1", "-", ".5", "1e", '"x"', '"\\u00e9\\n"', '"\\x"', '"\t"', '"\x01"', "true", "tr ue", "nul", "NaN", "Infinity",
     "{'a': 1}", "{a: 1}", '{"a": 1,}', '{"a" 1}', '{"a"}', "[1 2]", "[,]", "{} {}", '{"a": 1}]', '{"a": 1', "", " ", "\x01", "\x02",
-    "\x0b{}", " {}", "/* */{}", '"' + "\\n" * 50_000 + '"', "[" * 1500 + "]" * 1500, '"{}"',
+    "\x0b{}", '{"a": 1}}', '{}}, {"b": {}', "{}, {}", '{"' + "n" * 60_000 + '": 1}', '{"' + "n" * 60_000 + '": 1', "9" * 1200, '"{}', '{"a": -01}', "-", "1 2",
+    " {}", "/* */{}", '"' + "\\n" * 50_000 + '"', "[" * 1500 + "]" * 1500, '"{}"',
 ]
 
 
