@@ -100,7 +100,7 @@ def optimized(frame):
     return frame._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("scan", [files.scan_json_pages])
+@pytest.mark.parametrize("scan", [files.scan_geojson_pages, files.scan_json_pages])
 def test_names_are_taken_once_per_page_file(spark, scratch, scan):
     records = scan(spark, scratch).records
     above, explode, below = optimized(records).partition("Generate ")
