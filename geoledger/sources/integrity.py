@@ -38,10 +38,11 @@ FORMS = {
 }
 
 
-def _violation(text: Column, form: FileForm) -> Column:
-    kind, doc = F.col("kind"), F.from_json(text, form.schema)
+def _violation(form: FileForm) -> Column:
+    """The first rule that a file breaks, from the ``kind`` of its text and its parsed ``doc``."""
+    kind, doc = F.col("kind"), F.col("doc")
     records = reduce(Column.getField, form.records.split("."), doc)
-    is_object = lambda element: F.coalesce(F.startswith(F.to_json(element), F.lit("{")), F.lit(False))
+    is_object = lambda element: F.try_variant_get(element, "$", "map<string, variant>").isNotNull()
     found = F.when(kind.isNull(), "invalid_json").when((kind != "object") | records.isNull(), "no_record_array")
     if form.is_collection:
         found = found.when(~F.coalesce(doc["type"] == "FeatureCollection", F.lit(False)), "not_feature_collection")
@@ -67,9 +68,10 @@ def damaged_files(spark: SparkSession, source: str, root: str) -> DataFrame:
     if not listed.where("size_bytes > 0").isEmpty():
         texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True).select("value", relative_path("_metadata.file_path", root).alias("file"))
         texts = texts.withColumn("file_name", F.col("file")).where(of_source)
-        text = strip_bom("value")
-        read = texts.withColumn("kind", F.when(F.is_valid_utf8("value"), json_kind("value"))).select("file", _violation(text, form).alias("violation"))
-        found = found.unionByName(read.where(F.col("violation").isNotNull()))
+        kinds = texts.withColumn("kind", F.when(F.is_valid_utf8("value"), json_kind("value")))
+        read = kinds.withColumn("doc", F.when(F.col("kind") == "object", F.from_json(strip_bom("value"), form.schema)))
+        # Unlike a filter on the violation, which Spark works out anew for each use, this reads every text once.
+        found = found.unionByName(read.select("file", F.explode(F.array_compact(F.array(_violation(form)))).alias("violation")))
     return found.select(F.lit(source).alias("source"), "file", "violation")
 
 

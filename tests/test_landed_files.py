@@ -107,6 +107,11 @@ def test_names_are_taken_once_per_page_file(spark, scratch, scan):
     assert explode and "regexp_extract" in below and "regexp_extract" not in above
 
 
+def test_files_are_judged_once(spark, scratch):
+    found = integrity.damaged_files(spark, "flood", write(scratch, {"x/1.geojson": GOOD}))
+    assert optimized(found).count("isValid()") == 1
+
+
 def test_page_in_another_encoding_is_unreadable(spark, scratch):
     write(scratch, {"x/1.json": '{"data": {"data": [{"a": 1}]}}'})
     with open(f"{scratch}/x/2.json", "wb") as out:
