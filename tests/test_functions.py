@@ -96,3 +96,19 @@ def test_parse_json_rejects_trailing_content(spark):
     df = spark.createDataFrame([(t,) for t in valid + invalid], "t string")
     got = {r.t: r.ok for r in df.select("t", parse_json("t").isNotNull().alias("ok")).collect()}
     assert got == {**{t: True for t in valid}, **{t: False for t in invalid}}
+
+
+def test_fields_taken_at_once_equal_single_ones(spark):
+    from geoledger.functions.jsontext import json_field_text, json_fields, parse_json
+    from geoledger.operators import bronze
+    from geoledger.session import RunContext
+
+    values = ['"x"', "1.50", "1e3", "12345678901234567890.5", "true", "null", '{"b": [1, "c"]}', "[1.0, null]", '""']
+    texts = [f'{{"A": 0, "a": {value}, "n": {{"a": {value}}}}}' for value in values] + ["{}", "[1]", '{"n": 3}']
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").select(parse_json("text").alias("doc"))
+    fields = docs.withColumn("f", json_fields("doc", "a: string, n: struct<a: string>"))
+    rows = fields.select("f.a", "f.n.a", json_field_text("doc", "$.a"), json_field_text("doc", "$.n.a")).collect()
+    assert len(rows) == len(texts) and all(tuple(row)[:2] == tuple(row)[2:] for row in rows)
+    record = spark.range(1).selectExpr("'e' extract_id", "'p' page_file", "0 position", "'{}' record_json", "parse_json('{}') doc").localCheckpoint()
+    plan = bronze.bronze_projects(record, RunContext())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("variant_get(") == 1
