@@ -141,3 +141,29 @@ def test_an_absurd_total_is_judged_by_ranges(spark):
     counts = page.select("extract_id", "page_file", F.lit(5).alias("feature_count"))
     found = audits.audit_flood_pages(page, counts, each_missing=False)
     assert [tuple(row) for row in found.collect()] == [("x", 2, "missing_page")]
+
+
+def _sources_read(frame):
+    return frame._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+
+
+def _stored(frame):
+    return frame.localCheckpoint()
+
+
+def test_fields_of_a_record_are_audited_in_one_pass(spark):
+    schema = "extract_id string, page_file string, page int, position int, record_json string"
+    records = _stored(audits.parsed_records(spark.createDataFrame([("e", "p", 1, 0, '{"location": {"region": 1}}'), ("e", "p", 1, 1, '{"location": [1]}')], schema)))
+    found = audits.audit_project_required_fields(records, required=("contractId", "location"))
+    assert _sources_read(found) == 1
+    assert {tuple(row)[2:] for row in found.collect()} == {
+        (0, "contractId", "absent"), (0, "location.province", "absent"), (1, "contractId", "absent"), (1, "location", "not_an_object")}
+
+
+def test_fields_of_a_feature_are_audited_in_one_pass(spark):
+    schema = "extract_id string, page_file string, page int, position int, properties_json string, geometry_json string"
+    rows = [("e", "p", 1, 0, '{"A": null}', '{"type": "Point"}'), ("e", "p", 1, 1, "{}", None), ("e", "p", 1, 2, "[1]", "2")]
+    found = audits.audit_flood_required_fields(_stored(audits.parsed_features(spark.createDataFrame(rows, schema))), required=("A",))
+    assert _sources_read(found) == 1
+    assert {tuple(row)[2:] for row in found.collect()} == {
+        (1, "A", "absent"), (1, "geometry", "not_an_object"), (2, "properties", "not_an_object"), (2, "geometry", "not_an_object")}
