@@ -167,3 +167,11 @@ def test_fields_of_a_feature_are_audited_in_one_pass(spark):
     assert _sources_read(found) == 1
     assert {tuple(row)[2:] for row in found.collect()} == {
         (1, "A", "absent"), (1, "geometry", "not_an_object"), (2, "properties", "not_an_object"), (2, "geometry", "not_an_object")}
+
+
+def test_repeated_pages_are_found_in_one_pass(spark):
+    schema = "extract_id string, page int, position int, object_id_text string"
+    features = _stored(spark.createDataFrame([("e", page, 0, "7") for page in (1, 2, 4)] + [("e", 3, 0, "8"), ("f", 5, 0, "7")], schema))
+    found = audits.repeated_flood_pages(features)
+    assert _sources_read(found) == 1
+    assert {tuple(row)[:3] for row in found.collect()} == {("e", 2, 1), ("e", 4, 1)}
