@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -109,10 +110,12 @@ class TextEncoder:
         yield from np.split(ids, (ends - lengths)[first[1:]])
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
+        known = [*map(self.memo.get, words)]
+        missing = [at for at, ids in enumerate(known) if ids is None]
         if len(self.memo) > self.memo_words:
             self.memo = {}
-        missing = [word for word in words if word not in self.memo]
-        plain = [word.replace(_KEPT_SPACE, " ") for word in missing]
-        for word, found in zip(missing, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self.memo[word] = np.array(found.ids, "<u4").tobytes()
-        return [self.memo[word] for word in words]
+        plain = [words[at].replace(_KEPT_SPACE, " ") for at in missing]
+        for at, found in zip(missing, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+            ids = found.ids
+            known[at] = self.memo[words[at]] = struct.pack(f"<{len(ids)}I", *ids)
+        return known

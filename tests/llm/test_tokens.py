@@ -54,6 +54,20 @@ def test_encoder_equals_library(path):
     assert [list(ids) for ids in encoder.encode(texts)] == [list(whole_ids(path, text, 0)[:-1]) for text in texts]
 
 
+def test_known_words_are_not_encoded_again_when_the_memo_is_full():
+    encoder, encoded = TextEncoder(WORDS, memo_words=1), []
+    library = encoder.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            encoded.extend(words)
+            return library.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Counting()
+    first, second = ([ids.tolist() for ids in encoder.encode(["one two three"])] for _ in range(2))
+    assert first == second and encoded and len(encoded) == len(set(encoded))
+
+
 def test_encoder_cuts_long_texts(monkeypatch):
     monkeypatch.setattr("geoledger.llm.tokens.SLICE_CHARS", 40)
     text = "some words  and\n more of them " * 20
