@@ -2,8 +2,9 @@
 
 A byte-pair vocabulary splits a text into words before it merges anything, and a space
 followed by visible text always starts a new word. Texts are cut at those spaces, each
-distinct word goes through the tokenizer once, and the results are joined, which gives the
-ids of the whole text at a fraction of the work.
+distinct word is encoded once, and the results are joined, which gives the ids of the whole
+text at a fraction of the work. Where the vocabulary parts letters from signs, new words are
+taken apart there too, and their letters need only its merges, not the steps before them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Characters of text that are encoded together; longer texts are encoded in parts.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 4_000_000
 
 #: A space that does not start a new word: white space or the end follows.
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
@@ -29,6 +30,14 @@ _MAYBE_LOOSE = r" (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|\z)"
 _KEPT_SPACE = "\x00"
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
+#: Latin, Greek and Cyrillic letters that never merge with the letter beside them.
+_LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u02af\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481\u048a-\u052f"
+#: Signs that start no contraction.
+_SIGNS = r"\n!-&(-@\[-`{-~"
+_LETTER_RUN = re.compile(f"( ?[{_LETTERS}]+)")
+#: Found in words that have to be encoded whole.
+_BOUND = rf"[^ {_SIGNS}{_LETTERS}]|\s\s"
+
 
 def load_tokenizer(path: str):
     """The tokenizer of a ``tokenizers`` file, without truncation or padding."""
@@ -41,6 +50,25 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def letter_forms(tokenizer) -> dict[int, str]:
+    """What the vocabulary's merges are given for each letter, and for a space before letters.
+
+    Empty if the tokenizer does not part letters from signs, or does more with a word of
+    letters than to replace each of them.
+    """
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+    known = "".join(map(chr, range(0x530)))
+    letters = "".join(re.findall(f"[{_LETTERS}]", known))
+    forms = {ord(letter): "".join(prepared(letter)) for letter in letters} | {ord(" "): "".join(prepared(" a"))[:-1]}
+    mixed = " " + letters + letters[::-1] + letters[::7]
+    parted = all(prepared(f" a{sign}a") == prepared(" a") + prepared(sign) + prepared("a") for sign in re.findall(f"[{_SIGNS}]", known))
+    return forms if parted and prepared(mixed) == [mixed.translate(forms)] else {}
+
+
 @lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
     """The encoder that all tasks of a Python worker share, with its memo."""
@@ -56,6 +84,10 @@ def _parts(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _strings(array: pa.Array) -> list[str]:
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
 class TextEncoder:
     """Ids of texts under one byte-pair vocabulary.
 
@@ -66,6 +98,10 @@ class TextEncoder:
         self.tokenizer = load_tokenizer(path)
         self.memo_words = memo_words
         self.memo: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.forms = letter_forms(self.tokenizer)
+        added = [f"(?i:{re.escape(token.content)})" for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.bound = re.compile("|".join([_BOUND, *added]))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers, in order; a null text counts as empty."""
@@ -101,21 +137,38 @@ class TextEncoder:
         starts = split.flatten().take(pa.array(first)).dictionary_encode()
         codes = np.array(words.indices, np.int64)
         codes[first] = np.asarray(starts.indices) + len(words.dictionary)
-        known = self._ids_of([" " + word for word in words.dictionary.to_pylist()] + starts.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        pool = np.frombuffer(b"".join(known), "<u4")
-        lengths = sizes[codes]
-        ends = np.cumsum(lengths)
-        ids = pool[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends + lengths, lengths) + np.arange(ends[-1])]
-        yield from np.split(ids, (ends - lengths)[first[1:]])
+        known = self._ids_of([" " + word for word in _strings(words.dictionary)] + _strings(starts.dictionary))
+        found = pa.array(known, pa.large_binary()).take(pa.array(codes))
+        ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) // 4
+        ids = np.frombuffer(found.buffers()[2], "<u4", ends[-1])
+        yield from np.split(ids, ends[first[1:]])
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
         known = [*map(self.memo.get, words)]
         missing = [at for at, ids in enumerate(known) if ids is None]
         if len(self.memo) > self.memo_words:
             self.memo = {}
-        plain = [words[at].replace(_KEPT_SPACE, " ") for at in missing]
-        for at, found in zip(missing, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            ids = found.ids
-            known[at] = self.memo[words[at]] = struct.pack(f"<{len(ids)}I", *ids)
+        parts = [self._taken_apart(words[at]) for at in missing]
+        self._learn_letters({run for found in parts for run in found[1::2]})
+        self._learn_whole({part for found in parts for part in found[::2]})
+        for at, found in zip(missing, parts):
+            known[at] = self.memo[words[at]] = b"".join([self.memo[part] for part in found if part])
         return known
+
+    def _taken_apart(self, word: str) -> list[str]:
+        """The parts of a word that can be encoded alone; every second one is a run of letters."""
+        if self.forms and word.startswith(" ") and not self.bound.search(word):
+            return _LETTER_RUN.split(word)
+        return [word]
+
+    def _learn_letters(self, runs: set[str]) -> None:
+        for run in runs - self.memo.keys():
+            ids = [token.id for token in self.model.tokenize(run.translate(self.forms))]
+            self.memo[run] = struct.pack(f"<{len(ids)}I", *ids)
+
+    def _learn_whole(self, parts: set[str]) -> None:
+        new = [part for part in parts if part and part not in self.memo]
+        plain = [part.replace(_KEPT_SPACE, " ") for part in new]
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+            ids = found.ids
+            self.memo[part] = struct.pack(f"<{len(ids)}I", *ids)

@@ -68,6 +68,31 @@ def test_known_words_are_not_encoded_again_when_the_memo_is_full():
     assert first == second and encoded and len(encoded) == len(set(encoded))
 
 
+def test_letters_skip_the_steps_before_the_merges():
+    encoder, encoded = TextEncoder(WORDS), []
+    library = encoder.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            encoded.extend(words)
+            return library.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Counting()
+    text = "A Word, a wörd. (WORD)\nand Слово! Word? word's"
+    assert list(next(encoder.encode([text]))) == list(whole_ids(WORDS, text, 0)[:-1])
+    assert sorted(encoded) == sorted(["A", ",", ".", " (", ")\n", "!", "?", " word's"])
+
+
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_words_taken_apart_equal_library(path):
+    random.seed(3)
+    letters = [chr(code) for code in range(0x600) if chr(code).isalpha()]
+    parts = ["ab", "Cd", ".", ",", "...", "\n", "\n\n", "'s", "'", "12", "_", "-", "\u0301", "²", "漢", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
+    words = ["".join(random.choices(parts + random.choices(letters, k=12), k=random.randint(1, 7))) for _ in range(20_000)]
+    texts = [" ".join(["x", *words[at : at + 10]]) for at in range(0, len(words), 10)]
+    assert [list(ids) for ids in TextEncoder(path).encode(texts)] == [list(whole_ids(path, text, 0)[:-1]) for text in texts]
+
+
 def test_encoder_cuts_long_texts(monkeypatch):
     monkeypatch.setattr("geoledger.llm.tokens.SLICE_CHARS", 40)
     text = "some words  and\n more of them " * 20
