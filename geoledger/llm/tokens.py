@@ -162,9 +162,10 @@ class TextEncoder:
         return [word]
 
     def _learn_letters(self, runs: set[str]) -> None:
-        for run in runs - self.memo.keys():
-            ids = [token.id for token in self.model.tokenize(run.translate(self.forms))]
-            self.memo[run] = struct.pack(f"<{len(ids)}I", *ids)
+        for run in runs:
+            if run not in self.memo:
+                ids = [token.id for token in self.model.tokenize(run.translate(self.forms))]
+                self.memo[run] = struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn_whole(self, parts: set[str]) -> None:
         new = [part for part in parts if part and part not in self.memo]

@@ -83,6 +83,18 @@ def test_letters_skip_the_steps_before_the_merges():
     assert sorted(encoded) == sorted(["A", ",", ".", " (", ")\n", "!", "?", " word's"])
 
 
+def test_new_words_do_not_walk_through_the_memo():
+    class Memo(dict):
+        def keys(self):
+            raise AssertionError("all known words were read")
+
+        __iter__ = items = values = keys
+
+    encoder = TextEncoder(WORDS)
+    encoder.memo = Memo()
+    assert list(next(encoder.encode(["one two, three"]))) == list(whole_ids(WORDS, "one two, three", 0)[:-1])
+
+
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_words_taken_apart_equal_library(path):
     random.seed(3)
